@@ -122,13 +122,17 @@ def ordered_concat(
     order: str,
     sep: str,
     name: str,
+    count_name: str | None = None,
 ) -> DataFrame:
     """Per key, the values joined by ``sep`` in ``order`` (the SQL
-    ``listagg ... WITHIN GROUP (ORDER BY ...)`` fold)."""
-    ordered = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v"))))
-    return df.groupBy(*keys).agg(
-        F.array_join(F.transform(ordered, lambda s: s["v"]), sep).alias(name)
-    )
+    ``listagg ... WITHIN GROUP (ORDER BY ...)`` fold), and optionally the
+    number of rows folded, from the same single aggregation."""
+    pairs = F.collect_list(F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
+    folded = df.groupBy(*keys).agg(F.array_sort(pairs).alias("_items"))
+    out = [*keys, F.array_join(F.transform("_items", lambda s: s["v"]), sep).alias(name)]
+    if count_name:
+        out.append(F.size("_items").cast("bigint").alias(count_name))
+    return folded.select(*out)
 
 
 def latest_per_key(df: DataFrame, key: str, order: str, columns: Sequence[str]) -> DataFrame:

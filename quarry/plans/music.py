@@ -356,9 +356,7 @@ def album_tracklist_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per album, its track names in track-id order joined by ' / ', and the
     number of tracks."""
     t = read_table(spark, data_dir, "tracks", "track_id", "album_id", "name")
-    text = ordered_concat(t, ["album_id"], "name", "track_id", " / ", "tracklist")
-    counts = t.groupBy("album_id").agg(F.count(F.lit(1)).alias("tracks"))
-    return text.join(counts, "album_id")
+    return ordered_concat(t, ["album_id"], "name", "track_id", " / ", "tracklist", "tracks")
 
 
 ALBUM_TRACKLIST_TEXT_SQL = """
