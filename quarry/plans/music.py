@@ -324,7 +324,7 @@ def track_title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_table(spark, data_dir, "tracks", "track_id", "name")
     words = t.select(
         "track_id",
-        F.explode(F.split(F.lower(F.col("name")), r"\s+")).alias("word"),
+        F.explode(F.split(F.lower(F.col("name")), r"(?U)\s+")).alias("word"),
     ).where(F.col("word") != "")
     per_track = words.groupBy("word", "track_id").agg(F.count(F.lit(1)).alias("n"))
     return per_track.groupBy("word").agg(

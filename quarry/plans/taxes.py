@@ -185,8 +185,8 @@ def sites_per_area(markets: DataFrame) -> DataFrame:
     a number (dropping those that fail, such as '12-4'), and divides by ten.
     Returns ``count`` (DOUBLE) and ``zip`` (the area, INT).
     """
-    five = F.substring(F.col("zip"), 1, 5).try_cast("int")
-    area = (five / 10).try_cast("int")
+    five = read_decimal(F.substring(F.col("zip"), 1, 5))
+    area = truncate_to_int(five / 10)
     kept = markets.where(F.col("zip").rlike("^[0-9]")).select(area.alias("zip"))
     return kept.where(F.col("zip").isNotNull()).groupBy("zip").agg(
         F.count(F.lit(1)).cast("double").alias("count")
@@ -205,7 +205,7 @@ def market_sites_per_area_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 MARKET_SITES_PER_AREA_SQL = """
 SELECT CAST(count(*) AS DOUBLE) AS count, area AS zip FROM (
-  SELECT CAST(trunc(TRY_CAST(substr(zip, 1, 5) AS INTEGER) / 10) AS INTEGER) AS area
+  SELECT CAST(trunc(TRY_CAST(substr(zip, 1, 5) AS DECIMAL(38,6)) / 10) AS INTEGER) AS area
   FROM farmers_markets WHERE regexp_matches(zip, '^[0-9]')
 ) WHERE area IS NOT NULL GROUP BY area
 """

@@ -156,3 +156,15 @@ def test_stream_and_batch_counts_agree_on_late_rows(spark, scratch):
     batch = tumbling_counts(scan_json(spark, src, ACTION_SCHEMA), "time", ["action"])
     streamed = action_hourly_counts_stream(spark, src, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
     assert _rows(streamed) == _rows(batch)
+
+
+def test_ingest_with_a_horizon_drops_prompt_copies(spark, scratch):
+    src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "table", "ckpt"))
+    schema = "ad_id long, impression_time timestamp"
+    a = spark.sql(
+        "SELECT * FROM VALUES (1, TIMESTAMP'2025-01-01 10:00:00+00:00'), (1, TIMESTAMP'2025-01-01 10:00:00+00:00'),"
+        " (2, TIMESTAMP'2025-01-01 10:05:00+00:00') AS t(ad_id, impression_time)"
+    )
+    a.write.parquet(src)
+    out = ingest_impressions(spark, src, spark.createDataFrame([], schema).schema, table, ckpt, horizon="1 hour")
+    assert sorted(r.ad_id for r in out.collect()) == [1, 2]
