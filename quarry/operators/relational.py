@@ -76,6 +76,24 @@ def child_counts(
     return parent.select(key, label).join(counts, key, "inner")
 
 
+def left_join_split(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left outer equi-join on ``key`` built as matched pairs plus unmatched
+    left rows.
+
+    Gives the same rows as ``left.join(right, key, "left")``.  The matched
+    part is an inner join, whose skewed partitions adaptive execution can
+    split on either side, so a key holding a large share of ``right`` is
+    spread over many tasks; unmatched rows come from an anti join against
+    the distinct right keys, which are reduced map-side first.  Left rows
+    with a NULL key are kept as unmatched.
+    """
+    matched = left.join(right, key, "inner")
+    right_keys = right.select(key).distinct()
+    unmatched = left.join(right_keys, key, "left_anti")
+    fill = [F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right.columns if c != key]
+    return matched.unionByName(unmatched.select(*left.columns, *fill))
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows under ``order``; planned as a bounded top-k
     (TakeOrderedAndProject), not a full sort.  End ``order`` with a unique

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import full_name
 from quarry.operators.hierarchy import chains_to_top, manager_pairs, reporting_lines
-from quarry.operators.relational import child_counts, ordered_concat
+from quarry.operators.relational import child_counts, left_join_split, ordered_concat
 from quarry.sources.tables import read_table
 
 
@@ -254,11 +254,15 @@ SELECT t.track_id, t.name, a.title FROM tracks t JOIN albums a ON t.album_id = a
 
 
 def artist_album_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every artist with each album, artists without albums kept with NULL."""
+    """Every artist with each album, artists without albums kept with NULL.
+
+    An artist with very many albums is split across tasks (see
+    ``left_join_split``) instead of being buffered in one.
+    """
     artists = read_table(spark, data_dir, "artists", "artist_id")
     albums = read_table(spark, data_dir, "albums", "album_id", "artist_id")
     return (
-        artists.join(albums, "artist_id", "left")
+        left_join_split(artists, albums, "artist_id")
         .select("artist_id", "album_id")
         .orderBy(F.col("album_id").asc_nulls_first(), "artist_id")
     )

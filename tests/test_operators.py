@@ -16,6 +16,7 @@ from quarry.operators.relational import (
     keyed_sample,
     keyed_split,
     latest_per_key,
+    left_join_split,
     like_any,
     ordered_concat,
     sketch_distinct_count,
@@ -219,3 +220,11 @@ def test_chi_square_matches_a_direct_computation(spark):
     assert got.statistic == pytest.approx(stat)
     assert got.degrees_of_freedom == 2
     assert got.p_value == pytest.approx(math.exp(-stat / 2))
+
+
+def test_left_join_split_equals_left_outer_join(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n"), (3, "c"), (3, "c")], "k long, l string")
+    right = spark.createDataFrame([(1, 10), (1, 11), (3, 30), (4, 40), (None, 0)], "k long, r long")
+    expected = sorted((tuple(r) for r in left.join(right, "k", "left").collect()), key=repr)
+    got = sorted((tuple(r) for r in left_join_split(left, right, "k").select("k", "l", "r").collect()), key=repr)
+    assert got == expected
