@@ -24,16 +24,18 @@ def work_root(spark: SparkSession) -> str:
     without the setting is an error, because node-local folders would not
     survive executor loss.
     """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "(for example an HDFS or object-store folder)"
-            )
-        root = tempfile.mkdtemp(prefix="quarry-")
-        sc.setCheckpointDir(root)
+        sc = spark.sparkContext
+        root = sc.getCheckpointDir()
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at shared storage "
+                    "(for example an HDFS or object-store folder)"
+                )
+            root = tempfile.mkdtemp(prefix="quarry-")
+            sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
