@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from quarry.operators.events import tumbling_counts
+from quarry.operators.events import timeline, tumbling_counts, window_totals
 from quarry.plans.ads import ingest_impressions
 from quarry.plans.doors import (
     action_counts_watermarked,
@@ -16,7 +16,7 @@ from quarry.plans.doors import (
 )
 from quarry.sources.files import scan_json
 from quarry.plans.doors import ACTION_SCHEMA
-from quarry.streaming.joins import join_within
+from quarry.streaming.joins import join_unbounded, join_within
 from quarry.streaming.sinks import drain_append
 
 
@@ -168,3 +168,38 @@ def test_ingest_with_a_horizon_drops_prompt_copies(spark, scratch):
     a.write.parquet(src)
     out = ingest_impressions(spark, src, spark.createDataFrame([], schema).schema, table, ckpt, horizon="1 hour")
     assert sorted(r.ad_id for r in out.collect()) == [1, 2]
+
+
+def _state_rows(query):
+    return sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+
+
+def test_watermarks_bound_join_state_and_unbounded_join_keeps_it(spark, scratch):
+    si, sc = _ad_tables(spark, scratch)
+    imps = spark.readStream.schema(si).parquet(os.path.join(scratch, "imps"))
+    clicks = spark.readStream.schema(sc).parquet(os.path.join(scratch, "clicks"))
+    bounded = drain_append(
+        join_within(imps, clicks, "ad_id", "impression_time", "click_time"),
+        os.path.join(scratch, "o1"),
+        os.path.join(scratch, "c1"),
+    )
+    unbounded = drain_append(
+        join_unbounded(imps, clicks, "ad_id").select("ad_id", "impression_time", "click_time"),
+        os.path.join(scratch, "o2"),
+        os.path.join(scratch, "c2"),
+    )
+    # nine input rows; the watermark (10:59:45) evicts all but the 11:00 rows
+    assert _state_rows(bounded) < 9
+    assert _state_rows(unbounded) >= 9
+
+
+def test_timeline_and_totals_over_the_stream_table_equal_batch(spark, scratch):
+    src = os.path.join(scratch, "src")
+    now = time.time()
+    _deliver(src, "f1.json", FIRST, now)
+    _deliver(src, "f2.json", SECOND + LATE, now + 1)
+    table = action_hourly_counts_stream(spark, src, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
+    batch = hourly_action_counts(scan_json(spark, src, ACTION_SCHEMA))
+    assert [tuple(r) for r in timeline(table, ["action"]).collect()] == [tuple(r) for r in timeline(batch, ["action"]).collect()]
+    got = sorted((r.action or "", r.total_count) for r in window_totals(table, ["action"]).collect())
+    assert got == [("", 1), ("Close", 1), ("Open", 4)]
