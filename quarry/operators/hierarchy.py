@@ -52,46 +52,112 @@ def reporting_lines(
     return joined.select(F.col(f"e.{key}").alias(key), "employee", manager.alias("manager"))
 
 
+def _rounds(n: int) -> int:
+    """Doubling rounds that cover any chain among ``n`` rows."""
+    return max(1, math.ceil(math.log2(n + 1)) + 1)
+
+
+def _double(links: DataFrame) -> DataFrame:
+    """Pointer doubling over (id, pid, root) rows, where pid is the known
+    parent (NULL at the end of a chain) and root tells whether such an end
+    is a real root.  Returns (id, anc, d, top, top_is_root): anc is NULL for
+    rows whose walk finished, with d steps to ``top``; rows caught in a
+    cycle keep a non-NULL anc."""
+    state = links.select(
+        "id",
+        F.col("pid").alias("anc"),
+        F.when(F.col("pid").isNotNull(), 1).otherwise(0).alias("d"),
+        F.when(F.col("pid").isNull(), F.col("id")).alias("top"),
+        F.when(F.col("pid").isNull(), F.col("root")).alias("top_is_root"),
+    ).checkpoint(eager=True)
+    for _ in range(_rounds(state.count())):
+        if state.where(F.col("anc").isNotNull()).isEmpty():
+            break
+        s, t = state.alias("s"), state.alias("t")
+        moving = F.col("s.anc").isNotNull()
+        state = (
+            s.join(t, F.col("s.anc") == F.col("t.id"), "left")
+            .select(
+                F.col("s.id").alias("id"),
+                F.when(moving, F.col("t.anc")).alias("anc"),
+                F.when(moving, F.col("s.d") + F.col("t.d")).otherwise(F.col("s.d")).alias("d"),
+                F.when(moving, F.col("t.top")).otherwise(F.col("s.top")).alias("top"),
+                F.when(moving, F.col("t.top_is_root")).otherwise(F.col("s.top_is_root")).alias("top_is_root"),
+            )
+            .checkpoint(eager=True)
+        )
+    return state
+
+
+def _cycle_lengths(cycle_links: DataFrame) -> DataFrame:
+    """(id, c): the length of the cycle each cycle row lies on, from
+    (id, pid) rows that all lie on cycles.  Each cycle is labelled by its
+    smallest id through min-doubling, then its rows are counted."""
+    lab = cycle_links.select(
+        "id", F.col("pid").alias("jump"), F.least("id", "pid").alias("m")
+    ).checkpoint(eager=True)
+    for _ in range(_rounds(lab.count())):
+        s, t = lab.alias("s"), lab.alias("t")
+        lab = (
+            s.join(t, F.col("s.jump") == F.col("t.id"))
+            .select(
+                F.col("s.id").alias("id"),
+                F.col("t.jump").alias("jump"),
+                F.least(F.col("s.m"), F.col("t.m")).alias("m"),
+            )
+            .checkpoint(eager=True)
+        )
+    sizes = lab.groupBy("m").agg(F.count(F.lit(1)).alias("c"))
+    return lab.join(sizes, "m").select("id", "c")
+
+
 def chains_to_top(df: DataFrame, key: str, parent: str) -> DataFrame:
     """Walk every row's chain of parents to the top.
 
     Returns key, depth (steps taken), top_id (last row reached) and
     reaches_root (the walk ended at a row whose parent is NULL rather than
-    at a parent id that matches no row).  Rows caught in a cycle get NULL
-    depth and top_id and reaches_root false.
+    at a parent id that matches no row).  A walk that runs into a cycle
+    stops when it reaches a row it has already visited: that row is the
+    top, the steps include the one back onto it, and the root is not
+    reached.
     """
     spark = df.sparkSession
     work_root(spark)  # make sure a checkpoint folder exists for lineage cuts
     nodes = df.select(F.col(key).alias("id"), F.col(parent).alias("raw_parent"))
     ids = nodes.select(F.col("id").alias("pid"))
-    linked = nodes.join(ids, F.col("raw_parent") == F.col("pid"), "left")
-    state = linked.select(
-        "id",
-        F.col("pid").alias("anc"),
-        F.when(F.col("pid").isNotNull(), 1).otherwise(0).alias("d"),
-        F.when(F.col("pid").isNull(), F.col("id")).alias("top"),
-        F.when(F.col("pid").isNull(), F.col("raw_parent").isNull()).alias("top_is_root"),
-    ).checkpoint(eager=True)
-    n = state.count()
-    rounds = max(1, math.ceil(math.log2(n + 1)) + 1)
-    for _ in range(rounds):
-        if state.where(F.col("anc").isNotNull()).isEmpty():
-            break
-        s = state.alias("s")
-        t = state.alias("t")
-        j = s.join(t, F.col("s.anc") == F.col("t.id"), "left")
-        moving = F.col("s.anc").isNotNull()
-        state = j.select(
-            F.col("s.id").alias("id"),
-            F.when(moving, F.col("t.anc")).otherwise(F.lit(None)).alias("anc"),
-            F.when(moving, F.col("s.d") + F.col("t.d")).otherwise(F.col("s.d")).alias("d"),
-            F.when(moving, F.col("t.top")).otherwise(F.col("s.top")).alias("top"),
-            F.when(moving, F.col("t.top_is_root")).otherwise(F.col("s.top_is_root")).alias("top_is_root"),
-        ).checkpoint(eager=True)
-    stuck = F.col("anc").isNotNull()
-    return state.select(
+    links = nodes.join(ids, F.col("raw_parent") == F.col("pid"), "left").select(
+        "id", "pid", F.col("raw_parent").isNull().alias("root")
+    )
+    state = _double(links)
+    finished = state.where(F.col("anc").isNull()).select(
+        F.col("id").alias(key),
+        F.col("d").cast("int").alias("depth"),
+        F.col("top").alias("top_id"),
+        F.coalesce(F.col("top_is_root"), F.lit(False)).alias("reaches_root"),
+    )
+    stuck = state.where(F.col("anc").isNotNull()).select("id", "anc")
+    if stuck.isEmpty():
+        return finished
+    # After enough doubling rounds every stuck pointer lies on a cycle, and
+    # the pointers cover every cycle row.
+    on_cycle = stuck.select(F.col("anc").alias("id")).distinct().withColumn("cyc", F.lit(True))
+    parents = links.select("id", "pid")
+    lengths = _cycle_lengths(on_cycle.join(parents, "id").select("id", "pid"))
+    tails = (
+        stuck.select("id")
+        .join(parents, "id")
+        .join(on_cycle, "id", "left")
+        .select(
+            "id",
+            F.when(F.col("cyc").isNull(), F.col("pid")).alias("pid"),
+            F.lit(False).alias("root"),
+        )
+    )
+    walked = _double(tails).select("id", F.col("d").alias("tail"), F.col("top").alias("entry"))
+    looped = walked.join(lengths.withColumnRenamed("id", "entry"), "entry").select(
         F.col("id").alias(key),
-        F.when(stuck, F.lit(None)).otherwise(F.col("d")).cast("int").alias("depth"),
-        F.when(stuck, F.lit(None)).otherwise(F.col("top")).alias("top_id"),
-        F.when(stuck, F.lit(False)).otherwise(F.coalesce(F.col("top_is_root"), F.lit(False))).alias("reaches_root"),
+        (F.col("tail") + F.col("c")).cast("int").alias("depth"),
+        F.col("entry").alias("top_id"),
+        F.lit(False).alias("reaches_root"),
     )
+    return finished.unionByName(looped)

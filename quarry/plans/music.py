@@ -416,17 +416,20 @@ def staff_management_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAFF_MANAGEMENT_CHAIN_SQL = """
-WITH RECURSIVE walk(employee_id, cur, depth) AS (
-  SELECT employee_id, employee_id, 0 FROM staff
+WITH RECURSIVE walk(employee_id, cur, depth, path, looped) AS (
+  SELECT employee_id, employee_id, 0, [employee_id], false FROM staff
   UNION ALL
-  SELECT w.employee_id, s.employee_id, w.depth + 1
+  SELECT w.employee_id, s.employee_id, w.depth + 1, list_append(w.path, s.employee_id),
+         list_contains(w.path, s.employee_id)
   FROM walk w JOIN staff c ON c.employee_id = w.cur
   JOIN staff s ON s.employee_id = c.reports_to
+  WHERE NOT w.looped
 ),
 last AS (
-  SELECT employee_id, arg_max(cur, depth) AS top_id, max(depth) AS depth FROM walk GROUP BY employee_id
+  SELECT employee_id, arg_max(cur, depth) AS top_id, max(depth) AS depth, bool_or(looped) AS looped
+  FROM walk GROUP BY employee_id
 )
 SELECT l.employee_id, CAST(l.depth AS INTEGER) AS depth, l.top_id,
-       (t.reports_to IS NULL) AS reaches_root
+       (t.reports_to IS NULL AND NOT l.looped) AS reaches_root
 FROM last l JOIN staff t ON t.employee_id = l.top_id
 """

@@ -152,7 +152,8 @@ def test_chains_to_top_handles_dangling_managers_and_cycles(spark):
     assert got[3] == (2, 1, True)
     assert got[4] == (0, 4, False)
     assert got[5] == (1, 4, False)
-    assert got[6][2] is False and got[7][2] is False
+    # 6 and 7 report to each other: each walk returns to its start
+    assert got[6] == (2, 6, False) and got[7] == (2, 7, False)
 
 
 def test_chains_to_top_on_a_long_chain(spark):
@@ -228,3 +229,16 @@ def test_left_join_split_equals_left_outer_join(spark):
     expected = sorted((tuple(r) for r in left.join(right, "k", "left").collect()), key=repr)
     got = sorted((tuple(r) for r in left_join_split(left, right, "k").select("k", "l", "r").collect()), key=repr)
     assert got == expected
+
+
+def test_chains_to_top_stops_at_the_first_repeated_row(spark):
+    # 10 -> 11 -> 12 -> 13 -> 11 (a cycle of three entered after one step);
+    # 20 -> 10; 30 reports to itself; 1 is a root
+    rows = [(10, 11), (11, 12), (12, 13), (13, 11), (20, 10), (30, 30), (1, None), (2, 1)]
+    df = spark.createDataFrame(rows, "id long, boss long")
+    got = {r.id: (r.depth, r.top_id, r.reaches_root) for r in chains_to_top(df, "id", "boss").collect()}
+    assert got[11] == (3, 11, False) and got[12] == (3, 12, False) and got[13] == (3, 13, False)
+    assert got[10] == (4, 11, False)
+    assert got[20] == (5, 11, False)
+    assert got[30] == (1, 30, False)
+    assert got[1] == (0, 1, True) and got[2] == (1, 1, True)
