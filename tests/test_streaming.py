@@ -34,6 +34,7 @@ def _deliver(folder, name, lines, stamp):
     os.utime(path, (stamp, stamp))
 
 
+# Made-up door events: two deliveries in arrival order and one late row.
 FIRST = [
     _line(1, "2025-12-31T23:10:00.000000Z", "Open", "2025-12-31T23:10:01.000000Z"),
     _line(1, "2025-12-31T23:20:00.000000Z", "Close", "2025-12-31T23:20:01.000000Z"),
