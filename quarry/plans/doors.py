@@ -21,7 +21,7 @@ from quarry.operators.relational import sketch_distinct_count, top_k
 from quarry.sources.catalog import replace_table
 from quarry.sources.files import TIMESTAMP_TEXT_FORMAT, file_inventory, scan_json_permissive, scan_text
 from quarry.sources.tables import read_table
-from quarry.streaming.sinks import drain_append, drain_complete
+from quarry.streaming.sinks import drain_append, drain_complete, read_sink
 
 # Declared schema of delivered door-action JSON lines.
 ACTION_SCHEMA = StructType(
@@ -215,7 +215,7 @@ def action_hourly_counts_stream(
     """
     counts = hourly_action_counts(stream_action_files(spark, source, files_per_trigger))
     drain_complete(counts, table_dir, checkpoint)
-    return spark.read.parquet(table_dir)
+    return read_sink(spark, table_dir, counts.schema)
 
 
 def action_events_archive(
@@ -224,7 +224,7 @@ def action_events_archive(
     """Append every delivered row, unchanged, to a Parquet table by a
     checkpointed stream; each file lands exactly once across restarts."""
     drain_append(stream_action_files(spark, source, files_per_trigger), table_dir, checkpoint)
-    return spark.read.parquet(table_dir)
+    return read_sink(spark, table_dir, ACTION_SCHEMA)
 
 
 def action_counts_watermarked(
@@ -250,7 +250,7 @@ def action_counts_watermarked(
         .select("action", *window_columns(), "count")
     )
     drain_append(counts, table_dir, checkpoint)
-    return spark.read.parquet(table_dir)
+    return read_sink(spark, table_dir, counts.schema)
 
 
 # The parsed-table, archive and raw-load results are the delivered rows unchanged.

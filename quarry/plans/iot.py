@@ -21,7 +21,7 @@ from quarry.sources.catalog import replace_table
 from quarry.sources.files import scan_json_inferred
 from quarry.sources.scratch import fresh_dir
 from quarry.sources.tables import read_table, stream_table
-from quarry.streaming.sinks import drain_complete
+from quarry.streaming.sinks import drain_complete, read_sink
 
 READINGS = ("temp", "humidity", "c02_level", "battery_level")
 LATEST_COLUMNS = (
@@ -171,8 +171,9 @@ def iot_reading_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     reports still count).  Returns the table after all reports are read."""
     reports = stream_table(spark, data_dir, "iot_devices", "device_name", "temp", "ts_ms")
     out, ckpt = fresh_dir(spark, "iot-hourly"), fresh_dir(spark, "iot-hourly-ckpt")
-    drain_complete(hourly_kind_readings(reports), out, ckpt)
-    return spark.read.parquet(out)
+    counts = hourly_kind_readings(reports)
+    drain_complete(counts, out, ckpt)
+    return read_sink(spark, out, counts.schema)
 
 
 IOT_READING_HOURLY_SQL = """

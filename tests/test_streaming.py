@@ -204,3 +204,12 @@ def test_timeline_and_totals_over_the_stream_table_equal_batch(spark, scratch):
     assert [tuple(r) for r in timeline(table, ["action"]).collect()] == [tuple(r) for r in timeline(batch, ["action"]).collect()]
     got = sorted((r.action or "", r.total_count) for r in window_totals(table, ["action"]).collect())
     assert got == [("", 1), ("Close", 1), ("Open", 4)]
+
+
+def test_a_stream_with_no_rows_gives_an_empty_table(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    out = action_hourly_counts_stream(spark, src, os.path.join(scratch, "t"), os.path.join(scratch, "c"))
+    assert out.count() == 0 and out.columns == ["action", "window_start", "window_end", "count"]
+    archived = action_events_archive(spark, src, os.path.join(scratch, "a"), os.path.join(scratch, "ac"))
+    assert archived.count() == 0 and archived.schema == ACTION_SCHEMA
