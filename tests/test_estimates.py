@@ -134,3 +134,17 @@ def test_keyed_invoice_sample_size(spark, sf, con):
     assert abs(len(kept) - 0.3 * n) <= 4 * math.sqrt(n * 0.3 * 0.7)
     again = {r.invoice_id for r in invoices.invoice_keyed_sample(spark, sf).select("invoice_id").collect()}
     assert kept == again
+
+
+def test_linear_metrics_match_numpy_on_test_rows(spark, sf):
+    rows = taxes.market_count_linear_model(spark, sf).toPandas()
+    test = rows[rows.split == "test"]
+    y, p = test["count"].to_numpy(float), test.prediction.to_numpy(float)
+    m = taxes.market_count_linear_metrics(spark, sf).first()
+    assert m.rows == len(test)
+    assert m.exact_match_rate == pytest.approx(np.mean(p == y))
+    assert m.mse == pytest.approx(np.mean((p - y) ** 2))
+    assert m.mae == pytest.approx(np.mean(np.abs(p - y)))
+    assert m.rmse == pytest.approx(np.sqrt(np.mean((p - y) ** 2)))
+    assert m.r2 == pytest.approx(1 - np.sum((p - y) ** 2) / np.sum((y - y.mean()) ** 2))
+    assert m.explained_variance == pytest.approx(np.mean((p - y.mean()) ** 2))
