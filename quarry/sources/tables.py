@@ -35,15 +35,13 @@ def stream_table(
 ) -> DataFrame:
     """Read a stored table as a stream with its declared schema.
 
-    The folder is watched for files named like the table, so the same call
-    works for a single file per table and for a folder that keeps receiving
-    new deliveries of it.
+    The source path is a glob naming exactly ``<name>.parquet``: a file
+    stream rejects a plain file path, and a glob accepts the table both as a
+    single file and as a folder of part files, whose later deliveries are
+    picked up by the following micro-batches.
     """
-    reader = (
-        spark.readStream.schema(table_schema(spark, data_dir, name))
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(table_schema(spark, data_dir, name))
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    df = reader.parquet(data_dir.rstrip("/"))
+    df = reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
     return df.select(*columns) if columns else df

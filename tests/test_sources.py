@@ -79,3 +79,22 @@ def test_sql_over_named_frames(spark):
     second = sql_over_views(spark, "SELECT sum(id) AS s FROM {b}", b=first)
     assert second.first().s == 20
     assert first.select(F.max("id")).first()[0] == 8
+
+
+def test_table_stream_reads_a_single_file_or_a_folder_of_parts(spark, scratch):
+    from quarry.sources.tables import stream_table
+    from quarry.streaming.sinks import drain_append, read_sink
+
+    single = os.path.join(scratch, "single")
+    parted = os.path.join(scratch, "parted")
+    df = spark.range(0, 100).withColumnRenamed("id", "k")
+    df.coalesce(1).write.parquet(os.path.join(scratch, "tmp1"))
+    part = [f for f in os.listdir(os.path.join(scratch, "tmp1")) if f.endswith(".parquet")][0]
+    os.makedirs(single)
+    os.link(os.path.join(scratch, "tmp1", part), os.path.join(single, "t.parquet"))
+    df.repartition(3).write.parquet(os.path.join(parted, "t.parquet"))
+    for folder in (single, parted):
+        stream = stream_table(spark, folder, "t")
+        out, ck = os.path.join(folder + "-out"), os.path.join(folder + "-ck")
+        drain_append(stream, out, ck)
+        assert read_sink(spark, out, stream.schema).count() == 100
