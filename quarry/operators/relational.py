@@ -195,22 +195,3 @@ def sketch_distinct_count(
     return df.groupBy(*keys).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias(name)
     )
-
-
-def approx_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    probabilities: Sequence[float],
-    names: Sequence[str],
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Per key, approximate quantiles that are actual values of the group.
-
-    Greenwald-Khanna summaries are built per task and merged; the rank error
-    is at most n / ``accuracy``.
-    """
-    q = F.percentile_approx(value, list(probabilities), accuracy)
-    return df.groupBy(*keys).agg(q.alias("_q")).select(
-        *keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)]
-    )

@@ -160,6 +160,25 @@ def customer_surname_search(
     return _directory(c.where(F.col("country").isin(list(countries)) & hit))
 
 
+def customers_by_surname(
+    spark: SparkSession, data_dir: str, countries: Sequence[str] = ("USA", "Canada")
+) -> DataFrame:
+    """Customers in ``countries`` (exact match) with their name and place,
+    ordered by surname (NULL first), then first name and customer id."""
+    c = read_table(spark, data_dir, "store_customers", *_DIRECTORY_COLUMNS)
+    return c.where(F.col("country").isin(list(countries))).select(
+        "customer_id", "first_name", "last_name", "city", "country"
+    ).orderBy(
+        F.col("last_name").asc_nulls_first(), F.col("first_name").asc_nulls_first(), "customer_id"
+    )
+
+
+CUSTOMERS_BY_SURNAME_SQL = """
+SELECT customer_id, first_name, last_name, city, country FROM store_customers
+WHERE country = 'USA' OR country = 'Canada'
+ORDER BY last_name ASC NULLS FIRST, first_name ASC NULLS FIRST, customer_id
+"""
+
 _DIRECTORY_SELECT = """
 SELECT customer_id, first_name || ' ' || last_name AS full_name, company, city, state
 FROM store_customers
