@@ -55,12 +55,35 @@ def timeline(counts: DataFrame, keys: Sequence[str], pattern: str = "MMM-dd HH:m
     ).orderBy("window_end", *[F.col(k).asc_nulls_first() for k in keys])
 
 
-def running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+def running_total(
+    df: DataFrame, order: str, value: str, name: str, block: Column | None = None
+) -> DataFrame:
     """Cumulative sum of ``value`` in ``order``.
 
-    Meant for aggregated timelines (one row per window), whose size is
-    bounded by the time span covered, not by the number of events: the
-    ordered frame runs in a single task.
+    Without ``block`` the ordered frame runs in a single task, which suits
+    small aggregated tables.  With ``block`` (a coarser key that orders the
+    same way as ``order``, such as the day of an hourly window) the sum is
+    computed in two levels: running sums within each block in parallel,
+    plus the total of all earlier blocks, so only one row per block is
+    ordered globally.
     """
-    frame = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(value).over(frame))
+    if block is None:
+        frame = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(value).over(frame))
+    blocked = df.withColumn("_block", block)
+    within = Window.partitionBy("_block").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    blocked = blocked.withColumn("_within", F.sum(value).over(within))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        blocked.groupBy("_block")
+        .agg(F.sum(value).alias("_block_total"))
+        .withColumn("_offset", F.coalesce(F.sum("_block_total").over(earlier), F.lit(0)))
+        .select("_block", "_offset")
+    )
+    return (
+        blocked.join(offsets, "_block")
+        .withColumn(name, F.col("_within") + F.col("_offset"))
+        .drop("_block", "_within", "_offset")
+    )

@@ -116,7 +116,8 @@ def hourly_open_close_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(window_columns()[0], "opens", "closes")
         .withColumn("net", F.col("opens") - F.col("closes"))
     )
-    return running_total(per_hour, "window_start", "net", "running_net").select(
+    by_day = utc_day("window_start")
+    return running_total(per_hour, "window_start", "net", "running_net", block=by_day).select(
         "window_start", "opens", "closes", "net", F.col("running_net").cast("bigint").alias("running_net")
     )
 

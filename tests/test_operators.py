@@ -242,3 +242,14 @@ def test_chains_to_top_stops_at_the_first_repeated_row(spark):
     assert got[20] == (5, 11, False)
     assert got[30] == (1, 30, False)
     assert got[1] == (0, 1, True) and got[2] == (1, 1, True)
+
+
+def test_blocked_running_total_equals_the_single_window(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = [(t, rng.randint(-5, 9)) for t in rng.sample(range(0, 5000), 700)]
+    df = spark.createDataFrame(rows, "t long, v long")
+    single = {r.t: r.r for r in running_total(df, "t", "v", "r").collect()}
+    blocked = {r.t: r.r for r in running_total(df, "t", "v", "r", block=F.floor(F.col("t") / 97)).collect()}
+    assert blocked == single
