@@ -98,3 +98,11 @@ def test_table_stream_reads_a_single_file_or_a_folder_of_parts(spark, scratch):
         out, ck = os.path.join(folder + "-out"), os.path.join(folder + "-ck")
         drain_append(stream, out, ck)
         assert read_sink(spark, out, stream.schema).count() == 100
+
+
+def test_command_line_runner_writes_a_job_result(spark, data_root, scratch):
+    from quarry.__main__ import main
+
+    out = os.path.join(scratch, "report")
+    main(["taxes.top_income_areas", os.path.join(data_root, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).columns == ["zipcode", "business_net_income", "capital_gains", "combined"]
