@@ -21,7 +21,7 @@ from quarry.operators.relational import sketch_distinct_count, top_k
 from quarry.sources.catalog import replace_table
 from quarry.sources.files import TIMESTAMP_TEXT_FORMAT, file_inventory, scan_json_permissive, scan_text
 from quarry.sources.tables import read_table
-from quarry.streaming.sinks import drain_append, drain_complete, read_sink
+from quarry.streaming.sinks import drain_append, drain_complete, read_sink, read_versioned
 
 # Declared schema of delivered door-action JSON lines.
 ACTION_SCHEMA = StructType(
@@ -210,13 +210,14 @@ def action_hourly_counts_stream(
 ) -> DataFrame:
     """Hourly action counts kept up to date from a folder of JSON files.
 
-    Complete mode without a watermark: every batch rewrites the full counts,
-    so late rows always count.  Restarting with the same checkpoint and
-    table continues from the last committed file.  Returns the table.
+    Complete mode without a watermark: every batch writes the full counts
+    as a new version of the table, so late rows always count.  Restarting
+    with the same checkpoint and table continues from the last committed
+    file.  Returns the newest version.
     """
     counts = hourly_action_counts(stream_action_files(spark, source, files_per_trigger))
     drain_complete(counts, table_dir, checkpoint)
-    return read_sink(spark, table_dir, counts.schema)
+    return read_versioned(spark, table_dir, counts.schema)
 
 
 def action_events_archive(

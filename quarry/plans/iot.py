@@ -21,7 +21,7 @@ from quarry.sources.catalog import replace_table
 from quarry.sources.files import scan_json_inferred
 from quarry.sources.scratch import fresh_dir
 from quarry.sources.tables import read_table, stream_table
-from quarry.streaming.sinks import drain_complete, read_sink
+from quarry.streaming.sinks import drain_complete, read_versioned
 
 READINGS = ("temp", "humidity", "c02_level", "battery_level")
 LATEST_COLUMNS = (
@@ -173,7 +173,7 @@ def iot_reading_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = fresh_dir(spark, "iot-hourly"), fresh_dir(spark, "iot-hourly-ckpt")
     counts = hourly_kind_readings(reports)
     drain_complete(counts, out, ckpt)
-    return read_sink(spark, out, counts.schema)
+    return read_versioned(spark, out, counts.schema)
 
 
 IOT_READING_HOURLY_SQL = """

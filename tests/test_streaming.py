@@ -213,3 +213,18 @@ def test_a_stream_with_no_rows_gives_an_empty_table(spark, scratch):
     assert out.count() == 0 and out.columns == ["action", "window_start", "window_end", "count"]
     archived = action_events_archive(spark, src, os.path.join(scratch, "a"), os.path.join(scratch, "ac"))
     assert archived.count() == 0 and archived.schema == ACTION_SCHEMA
+
+
+def test_complete_results_are_versions_and_nothing_is_rewritten(spark, scratch):
+    src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "table", "ckpt"))
+    now = time.time()
+    _deliver(src, "f1.json", FIRST, now)
+    action_hourly_counts_stream(spark, src, table, ckpt)
+    before = {os.path.join(d, f) for d, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
+    _deliver(src, "f2.json", SECOND, now + 1)
+    newest = action_hourly_counts_stream(spark, src, table, ckpt)
+    after = {os.path.join(d, f) for d, _, fs in os.walk(table) for f in fs if f.endswith(".parquet")}
+    assert before < after
+    versions = [d for d in os.listdir(table) if d.startswith("version=")]
+    assert len(versions) >= 2
+    assert _rows(newest) == _rows(hourly_action_counts(scan_json(spark, src, ACTION_SCHEMA)))
