@@ -82,9 +82,8 @@ def score_rows(model: Model, df: DataFrame, label: str) -> DataFrame:
     away from zero) and a 0/1 ``equal`` flag against the label."""
     scored = model.transform(df)
     prediction = F.round(F.col("raw_prediction"), 0)
-    return scored.withColumn("prediction", prediction).withColumn(
-        "equal", (F.col("prediction") == F.col(label)).cast("int")
-    )
+    equal = F.when(F.col("prediction") == F.col(label), 1).otherwise(0).cast("int")
+    return scored.withColumn("prediction", prediction).withColumn("equal", equal)
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
