@@ -106,3 +106,12 @@ def test_command_line_runner_writes_a_job_result(spark, data_root, scratch):
     out = os.path.join(scratch, "report")
     main(["taxes.top_income_areas", os.path.join(data_root, "sf0.001"), "--out", out])
     assert spark.read.parquet(out).columns == ["zipcode", "business_net_income", "capital_gains", "combined"]
+
+
+def test_scratch_space_follows_the_checkpoint_setting(spark):
+    from quarry.sources.scratch import fresh_dir, work_root
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert work_root(spark) == root.rstrip("/")
+    a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)
