@@ -21,6 +21,7 @@ from quarry.operators.relational import sketch_distinct_count, top_k
 from quarry.sources.catalog import replace_table
 from quarry.sources.files import TIMESTAMP_TEXT_FORMAT, file_inventory, scan_json_permissive, scan_text
 from quarry.sources.tables import read_table
+from quarry.streaming.sessions import stream_session
 from quarry.streaming.sinks import drain_append, drain_complete, read_sink, read_versioned
 
 # Declared schema of delivered door-action JSON lines.
@@ -194,11 +195,15 @@ def staged_files(spark: SparkSession, path: str) -> DataFrame:
     return file_inventory(spark, path)
 
 
-def stream_action_files(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_action_files(
+    spark: SparkSession, path: str, files_per_trigger: int = 1, state_partitions: int | None = None
+) -> DataFrame:
     """Door-action JSON files read as a stream with the declared schema,
-    ``files_per_trigger`` files per micro-batch, in arrival order."""
+    ``files_per_trigger`` files per micro-batch, in arrival order, in a
+    session scoped to this stream (see ``stream_session``)."""
     return (
-        spark.readStream.schema(ACTION_SCHEMA)
+        stream_session(spark, state_partitions)
+        .readStream.schema(ACTION_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
         .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
         .json(path)

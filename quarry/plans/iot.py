@@ -21,6 +21,7 @@ from quarry.sources.catalog import replace_table
 from quarry.sources.files import scan_json_inferred
 from quarry.sources.scratch import fresh_dir
 from quarry.sources.tables import read_table, stream_table
+from quarry.streaming.sessions import stream_session
 from quarry.streaming.sinks import drain_complete, read_versioned
 
 READINGS = ("temp", "humidity", "c02_level", "battery_level")
@@ -169,7 +170,7 @@ def iot_reading_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the device reports and keep per-kind hourly counts and mean
     temperature in a Parquet table (complete mode, no watermark, so late
     reports still count).  Returns the table after all reports are read."""
-    reports = stream_table(spark, data_dir, "iot_devices", "device_name", "temp", "ts_ms")
+    reports = stream_table(stream_session(spark), data_dir, "iot_devices", "device_name", "temp", "ts_ms")
     out, ckpt = fresh_dir(spark, "iot-hourly"), fresh_dir(spark, "iot-hourly-ckpt")
     counts = hourly_kind_readings(reports)
     drain_complete(counts, out, ckpt)

@@ -9,6 +9,8 @@ The areas 0 and 9999 are state totals and "other" rows (sentinels).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -275,11 +277,24 @@ FROM s FULL OUTER JOIN m ON s.zipcode = m.zip
 """
 
 SPLIT_SEED = 42
+ROWS_PER_TRAINING_PARTITION = 10_000
 
 
 def _split_features(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """The area feature rows with a split label and a feature vector, kept
+    in memory for the fits that follow.
+
+    There is one row per postal area, so the table stays small however
+    many returns and markets there are; it is spread over one partition per
+    ten thousand areas (at most the cluster's parallelism) instead of
+    inheriting the shuffle-partition setting, which keeps the many passes of
+    model fitting from paying for hundreds of near-empty tasks.
+    """
     table = area_feature_table(spark, data_dir)
-    return assemble_features(keyed_split(table, "zipcode", 0.7, seed), FEATURE_SUMS)
+    rows = assemble_features(keyed_split(table, "zipcode", 0.7, seed), FEATURE_SUMS)
+    areas = table.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(areas / ROWS_PER_TRAINING_PARTITION)))
+    return rows.repartition(parts).persist()
 
 
 def market_count_linear_model(
@@ -288,7 +303,7 @@ def market_count_linear_model(
     """Least-squares line predicting markets per area from the seven tax
     sums, fitted on about 70% of areas; every area is scored and labelled
     'train' or 'test'.  The split is a repeatable draw on the area."""
-    rows = _split_features(spark, data_dir, seed).persist()
+    rows = _split_features(spark, data_dir, seed)
     model = fit_least_squares(rows.where(F.col("split") == "train"), "count")
     scored = score_rows(model, rows, "count")
     return scored.select("zipcode", "split", "raw_prediction", "prediction", "count", "equal")
@@ -314,7 +329,7 @@ def market_count_forest_tuning(
 ) -> DataFrame:
     """Random forest of markets per area tuned by cross-validated grid search
     on the train areas; the refitted best setting scores the test areas."""
-    rows = _split_features(spark, data_dir, seed).persist()
+    rows = _split_features(spark, data_dir, seed)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     cv = tune_forest(train, "count", depths, trees, folds, seed)

@@ -228,3 +228,14 @@ def test_complete_results_are_versions_and_nothing_is_rewritten(spark, scratch):
     versions = [d for d in os.listdir(table) if d.startswith("version=")]
     assert len(versions) >= 2
     assert _rows(newest) == _rows(hourly_action_counts(scan_json(spark, src, ACTION_SCHEMA)))
+
+
+def test_stream_session_sets_partitions_without_touching_the_caller(spark):
+    from quarry.streaming.sessions import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    scoped = stream_session(spark, 3)
+    assert scoped.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert scoped.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert stream_session(spark).conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
