@@ -148,3 +148,13 @@ def test_linear_metrics_match_numpy_on_test_rows(spark, sf):
     assert m.rmse == pytest.approx(np.sqrt(np.mean((p - y) ** 2)))
     assert m.r2 == pytest.approx(1 - np.sum((p - y) ** 2) / np.sum((y - y.mean()) ** 2))
     assert m.explained_variance == pytest.approx(np.mean((p - y.mean()) ** 2))
+
+
+def test_forest_metrics_match_numpy_on_its_scored_rows(spark, sf):
+    rows = taxes.market_count_forest_tuning(spark, sf).toPandas()
+    y, p = rows["count"].to_numpy(float), rows.prediction.to_numpy(float)
+    m = taxes.regression_metrics(spark.createDataFrame(rows), "count").first()
+    assert m.rows == len(rows)
+    assert m.mse == pytest.approx(np.mean((p - y) ** 2))
+    assert m.mae == pytest.approx(np.mean(np.abs(p - y)))
+    assert m.r2 == pytest.approx(1 - np.sum((p - y) ** 2) / np.sum((y - y.mean()) ** 2))
