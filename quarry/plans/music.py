@@ -340,19 +340,21 @@ def track_title_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased words of every track name: total occurrences and the
     number of distinct tracks using each.
 
-    Words are counted per (word, track) first; the per-word totals then
-    merge map-side partial counts, so a very common word costs one row per
-    task in the final shuffle.
+    Each track row is one track (track ids are unique), so a word's first
+    position within a name marks one track using it.  Both counts then come
+    from a single aggregation by word that combines map-side, so only about
+    one row per distinct word and task is shuffled, however many tracks
+    there are and however common a word is.
     """
-    t = read_table(spark, data_dir, "tracks", "track_id", "name")
-    words = t.select(
-        "track_id",
-        F.explode(F.split(F.lower(F.col("name")), r"(?U)\s+")).alias("word"),
-    ).where(F.col("word") != "")
-    per_track = words.groupBy("word", "track_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_track.groupBy("word").agg(
-        F.sum("n").cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("tracks"),
+    t = read_table(spark, data_dir, "tracks", "name")
+    words = F.split(F.lower(F.col("name")), r"(?U)\s+")
+    exploded = t.select(words.alias("words"), F.posexplode(words).alias("pos", "word")).where(
+        F.col("word") != ""
+    )
+    first_in_name = (F.array_position("words", F.col("word")) == F.col("pos") + 1).cast("bigint")
+    return exploded.groupBy("word").agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.sum(first_in_name).alias("tracks"),
     )
 
 

@@ -253,3 +253,17 @@ def test_blocked_running_total_equals_the_single_window(spark):
     single = {r.t: r.r for r in running_total(df, "t", "v", "r").collect()}
     blocked = {r.t: r.r for r in running_total(df, "t", "v", "r", block=F.floor(F.col("t") / 97)).collect()}
     assert blocked == single
+
+
+def test_word_counts_count_repeats_and_tracks(spark, scratch):
+    from quarry.plans.music import track_title_word_counts
+
+    rows = [(1, "Song Light Heart Song  "), (2, "  song"), (3, "LIGHT light"), (4, "heart-beat, Song")]
+    spark.createDataFrame(rows, "track_id long, name string").write.parquet(f"{scratch}/tracks.parquet")
+    got = {r.word: (r.occurrences, r.tracks) for r in track_title_word_counts(spark, scratch).collect()}
+    assert got == {
+        "song": (4, 3),
+        "light": (3, 2),
+        "heart": (1, 1),
+        "heart-beat,": (1, 1),
+    }
