@@ -121,9 +121,12 @@ def chi_square_independence(df: DataFrame, a: str, b: str) -> DataFrame:
     driver.
     """
     obs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(a, b)
-    indexed = StringIndexer(
+    # the category labels come from the distinct pairs, a small aggregate,
+    # so the observations themselves are computed only once, for the test
+    indexer = StringIndexer(
         inputCols=[a, b], outputCols=["_a_idx", "_b_idx"], stringOrderType="alphabetAsc"
-    ).fit(obs).transform(obs)
+    ).fit(obs.distinct())
+    indexed = indexer.transform(obs)
     vec = VectorAssembler(inputCols=["_a_idx"], outputCol="_features").transform(indexed)
     result = ChiSquareTest.test(vec, "_features", "_b_idx", flatten=True)
     return result.select(
