@@ -267,3 +267,9 @@ def test_word_counts_count_repeats_and_tracks(spark, scratch):
         "heart": (1, 1),
         "heart-beat,": (1, 1),
     }
+
+
+def test_chi_square_with_a_single_category(spark):
+    df = spark.createDataFrame([("a", "red"), ("a", "green"), ("a", "red")], "kind string, lcd string")
+    got = chi_square_independence(df, "kind", "lcd").first()
+    assert (got.statistic, got.degrees_of_freedom, got.p_value) == (0.0, 0, 1.0)
