@@ -1,8 +1,14 @@
 import os
 import tempfile
+import time
 
 import pytest
 
+# Collected timestamps are rendered in the Python process's time zone; the
+# expected values are UTC wall-clock times, so the test process runs in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from quarry.session import local_session
 
 
