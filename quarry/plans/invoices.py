@@ -179,8 +179,12 @@ def top_customers_by_spend(spark: SparkSession, data_dir: str, k: int = 10) -> D
     customers = read_table(
         spark, data_dir, "store_customers", "customer_id", "first_name", "last_name", "country"
     )
+    # keep only the winners' customer rows with a broadcast semi join (k ids,
+    # a bound given by the caller), so the customer table is filtered where
+    # it is read instead of being shuffled for the outer join
+    winners = customers.join(F.broadcast(best.select("customer_id")), "customer_id", "left_semi")
     return (
-        best.join(customers, "customer_id", "left")
+        best.join(winners, "customer_id", "left")
         .select(
             "customer_id",
             full_name("first_name", "last_name").alias("full_name"),
