@@ -111,6 +111,30 @@ def keyed_sample(df: DataFrame, key: str, fraction: float, seed: int | str = 0)
     return df.where(keyed_uniform(key, seed) < F.lit(float(fraction)))
 
 
+def sample_rows(
+    df: DataFrame, fraction: float, seed: int | None = None, key: str | None = None
+) -> DataFrame:
+    """Bernoulli sample without replacement of about ``fraction`` of the rows.
+
+    With ``key`` the decision is the keyed draw of ``keyed_sample`` (stable
+    under repartitioning and retries, copies kept together); without it,
+    Spark's per-partition sampler is used, which is repeatable for a given
+    seed only while the partitioning stays the same.
+    """
+    if key is not None:
+        return keyed_sample(df, key, fraction, 0 if seed is None else seed)
+    return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+
+
+def split_rows(
+    df: DataFrame, weights: Sequence[float], seed: int | None = None
+) -> list[DataFrame]:
+    """Disjoint random parts of ``df`` in proportion to ``weights`` (Spark's
+    ``randomSplit``).  For splits that must not change with partitioning,
+    use ``keyed_split``."""
+    return df.randomSplit(list(weights), seed)
+
+
 def keyed_split(
     df: DataFrame,
     key: str,

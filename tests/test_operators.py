@@ -17,6 +17,8 @@ from quarry.operators.relational import (
     keyed_split,
     latest_per_key,
     left_join_split,
+    sample_rows,
+    split_rows,
     like_any,
     ordered_concat,
     sketch_distinct_count,
@@ -273,3 +275,16 @@ def test_chi_square_with_a_single_category(spark):
     df = spark.createDataFrame([("a", "red"), ("a", "green"), ("a", "red")], "kind string, lcd string")
     got = chi_square_independence(df, "kind", "lcd").first()
     assert (got.statistic, got.degrees_of_freedom, got.p_value) == (0.0, 0, 1.0)
+
+
+def test_unkeyed_sampling_and_splits(spark):
+    df = spark.range(0, 20000)
+    sample = sample_rows(df, 0.3, seed=5)
+    n = sample.count()
+    assert abs(n - 6000) <= 4 * math.sqrt(20000 * 0.21)
+    assert sample.subtract(df).count() == 0
+    parts = split_rows(df, [0.7, 0.3], seed=5)
+    a, b = (set(r.id for r in p.collect()) for p in parts)
+    assert a.isdisjoint(b) and len(a) + len(b) == 20000
+    keyed = sample_rows(df.withColumnRenamed("id", "k"), 0.3, seed=7, key="k")
+    assert keyed.count() == keyed_sample(df.withColumnRenamed("id", "k"), "k", 0.3, 7).count()
