@@ -115,3 +115,11 @@ def test_scratch_space_follows_the_checkpoint_setting(spark):
     assert work_root(spark) == root.rstrip("/")
     a, b = fresh_dir(spark, "x"), fresh_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_command_line_runner_passes_parameters(spark, data_root, scratch):
+    from quarry.__main__ import main
+
+    out = os.path.join(scratch, "top3")
+    main(["invoices.top_customers_by_spend", os.path.join(data_root, "sf0.001"), "--param", "k=3", "--out", out])
+    assert spark.read.parquet(out).count() == 3
