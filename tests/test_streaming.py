@@ -239,3 +239,19 @@ def test_stream_session_sets_partitions_without_touching_the_caller(spark):
     assert scoped.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert stream_session(spark).conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+
+
+def test_stream_jobs_record_cluster_parallelism_in_their_checkpoint(spark, scratch):
+    import json
+
+    src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "table", "ckpt"))
+    _deliver(src, "f1.json", FIRST, time.time())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        action_hourly_counts_stream(spark, src, table, ckpt)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with open(os.path.join(ckpt, "offsets", "0")) as f:
+        metadata = json.loads(f.read().splitlines()[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == str(spark.sparkContext.defaultParallelism)
