@@ -282,7 +282,8 @@ ROWS_PER_TRAINING_PARTITION = 10_000
 
 def _split_features(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     """The area feature rows with a split label and a feature vector, kept
-    in memory for the fits that follow.
+    in memory for the fits that follow (callers release them after fitting;
+    the split is a keyed draw, so recomputed rows are the same rows).
 
     There is one row per postal area, so the table stays small however
     many returns and markets there are; it is spread over one partition per
@@ -305,6 +306,7 @@ def market_count_linear_model(
     'train' or 'test'.  The split is a repeatable draw on the area."""
     rows = _split_features(spark, data_dir, seed)
     model = fit_least_squares(rows.where(F.col("split") == "train"), "count")
+    rows.unpersist()
     scored = score_rows(model, rows, "count")
     return scored.select("zipcode", "split", "raw_prediction", "prediction", "count", "equal")
 
@@ -333,6 +335,7 @@ def market_count_forest_tuning(
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     cv = tune_forest(train, "count", depths, trees, folds, seed)
+    rows.unpersist()
     best = cv.bestModel
     depth = int(best.getOrDefault("maxDepth"))
     n_trees = int(best.getNumTrees)
