@@ -123,3 +123,12 @@ def test_command_line_runner_passes_parameters(spark, data_root, scratch):
     out = os.path.join(scratch, "top3")
     main(["invoices.top_customers_by_spend", os.path.join(data_root, "sf0.001"), "--param", "k=3", "--out", out])
     assert spark.read.parquet(out).count() == 3
+
+
+def test_command_line_runner_lists_jobs():
+    from quarry.__main__ import list_jobs
+
+    names = dict(list_jobs())
+    assert "taxes.top_income_areas" in names and "music.catalog_listing" in names
+    assert "doors.action_hourly_counts_stream" not in names
+    assert all(summary for summary in names.values())
