@@ -49,11 +49,14 @@ DIGIT_WORDS = "zero one two three four five six seven eight nine".split()
 DIGIT_WORD = re.compile(r"(?i)\b(?:%s)\b" % "|".join(DIGIT_WORDS))
 SPELLED = re.compile(r"(?i)\b(?:plus )?(?:%s)(?:[ -]+(?:%s)){2,}\b" % (("|".join(DIGIT_WORDS),) * 2))
 
-#: "at" and "dot" in brackets, or between words where both occur
+#: endings by which a written-out address is told from ordinary words
+TOP_DOMAINS = "com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at|ca|au|jp|cn|in|br"
+LABEL = "[a-z0-9-]{1,60}"
+#: "at" and "dot" in brackets, or bare in an address with such an ending
 SIGN = re.compile(
     r"(?i) ?[\[({<] ?(at|dot) ?[\])}>] ?"
-    r"|(?<=[a-z0-9]) (at) (?=[a-z0-9-]{1,60} dot [a-z])"
-    r"|(?<=[a-z0-9]) (dot) (?=[a-z])"
+    rf"|(?<=[a-z0-9]) (at) (?={LABEL}(?: dot {LABEL}){{0,4}} dot (?:{TOP_DOMAINS})\b)"
+    rf"|(?<=[a-z0-9]) (dot) (?=(?:{LABEL} dot ){{0,4}}(?:{TOP_DOMAINS})\b)"
 )
 SIGN_HINT = re.compile(r"(?i)[\[({<] ?at ?[\])}>]| at [a-z0-9-]{1,60} dot ")
 
