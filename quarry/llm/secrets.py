@@ -117,6 +117,22 @@ def with_secrets(documents: DataFrame, text_column: str = "text", scope: int = S
     return joined.select(*rows.drop("_row").columns, F.coalesce("secrets", none).alias("secrets"))
 
 
+def redacted(text_column: str, mark: str = "[secret]") -> Column:
+    """The text with each of its ``secrets`` replaced by ``mark``; findings
+    that overlap become one."""
+    text = F.col(text_column)
+    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+
+    def skip(s: Column, found: Column) -> Column:
+        piece = F.concat(F.substring(text, s["at"] + 1, found["start"] - s["at"]), F.lit(mark))
+        new = F.when(found["start"] >= s["at"], F.concat(s["kept"], F.array(piece))).otherwise(s["kept"])
+        return F.struct(F.greatest(s["at"], found["end"]).cast("int").alias("at"), new.alias("kept"))
+
+    spans = F.transform("secrets", lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"].cast("int").alias("end")))
+    rest = lambda s: F.concat(F.array_join(s["kept"], ""), F.substring(text, s["at"] + 1, F.length(text)))
+    return F.when(F.size("secrets") > 0, F.aggregate(spans, state, skip, rest)).otherwise(text)
+
+
 def _listed(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 

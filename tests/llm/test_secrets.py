@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 
-from quarry.llm.secrets import document_secrets, with_secrets
+from quarry.llm.secrets import document_secrets, redacted, with_secrets
 
 ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
@@ -56,3 +56,10 @@ def test_weak_parts_count_only_together(spark):
         "reversed": ["endpoint", "secret", "access"],
     }
     assert with_secrets(df.limit(0)).collect() == []
+
+
+def test_redaction_replaces_only_the_findings(spark):
+    texts = ["é password=hunter2222, ok", "token = \"" + "ab12" * 8 + "\" end", "clean", None, "secret=aaaaaa secret=bbbbbb"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: r.new for r in with_secrets(df).withColumn("new", redacted("text")).collect()}
+    assert [got[t] for t in texts] == ["é [secret], ok", "[secret]\" end", "clean", None, "[secret] [secret]"]
