@@ -36,7 +36,7 @@ BLANKS = (" ", "\n", "\t", "\r")
 BLANK_PAIRS = tuple({a + b for c in BLANKS for a, b in ((c, " "), (" ", c))})
 #: other white space; texts that have any are encoded in one go
 OTHER_BLANKS = "\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
-KNOWN_CHUNKS = 1 << 20
+KNOWN_CHUNKS = 1 << 18
 END = 2
 
 
