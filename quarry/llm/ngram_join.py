@@ -8,10 +8,11 @@ prefixes:
    (hash cells), which orders shingles from rare to frequent.
 2. Two sets of the wanted similarity share so many shingles that the first
    few of each, in that order, must meet.  Rare shingles are indexed singly.
-   A frequent one says little, so frequent shingles are indexed in pairs and
-   the prefix is one longer for it.  Long sets, whose prefix would give too
-   many pairs, index frequent shingles singly instead; sets near that limit
-   do both, so that no pair of sizes falls between.
+   A frequent one says little, so frequent shingles are dealt to classes and
+   indexed in pairs within a class; the prefix is one longer for each class
+   met.  Very short sets may have no pair in common, and very long ones would
+   give too many pairs; both index frequent shingles singly.  Sets near those
+   limits do both, so that no two sizes miss each other.
 3. Candidates from common index entries are verified on the whole sets.
 
 A large group of near copies shares its index entries, and pairing all of
@@ -46,11 +47,9 @@ from quarry.sources.tables import read_table
 
 CELL_BITS = 22
 SLICES = 64
-#: sets up to this size index frequent shingles in pairs
-PAIRED_SIZE = 160
-#: sets up to this size index frequent shingles singly as well, as they may
-#: have no second one in common
-SMALL_SIZE = 8
+#: classes of frequent shingles, and the sizes of sets that index them in pairs
+CLASSES = 8
+PAIRED_FROM, PAIRED_TO = 18, 160
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -110,21 +109,29 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, frequent: int, perce
     """The index entries of one set, and the place of each entry's (first)
     shingle in the order from rare to frequent."""
     n = len(shingles)
-    misses = n - -(-percent * n // 100)
+    needed = n - -(-percent * n // 100) + 1  # one more than may be missing
     key = (levels[_cells(shingles)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))
-    key = np.sort(np.partition(key, misses + 1)[: misses + 2]) if misses + 2 < n else np.sort(key)
+    longest = needed + CLASSES
+    key = np.sort(np.partition(key, longest)[:longest] if longest < n else key)
     rare = int(np.searchsorted(key, np.uint64(frequent) << np.uint64(56)))
-    entries = [key[: min(rare, misses + 1)]]
+    entries = [key[: min(rare, needed)]]
     places = [np.arange(len(entries[0]))]
-    if rare <= misses:
-        if n <= PAIRED_SIZE:
-            often = key[rare : misses + 2]
-            a, b = np.triu_indices(len(often), 1)
+    if rare < needed:
+        if PAIRED_FROM <= n <= PAIRED_TO:
+            often = key[rare:]
+            kind = often % np.uint64(CLASSES)
+            opens = np.zeros(len(often), dtype=np.int64)
+            opens[np.unique(kind, return_index=True)[1]] = 1
+            # a class's first shingle pairs with none, so it does not count
+            enough = np.searchsorted(np.cumsum(1 - opens), needed - rare) + 1
+            a, b = np.triu_indices(min(enough, len(often)), 1)
+            a, b = a[kind[a] == kind[b]], b[kind[a] == kind[b]]
             entries.append(mix(often[a]) * np.uint64(3) + often[b])
-            places.append(a + rare)
-        if n <= SMALL_SIZE or 100 * n >= percent * PAIRED_SIZE:
-            entries.append(key[rare : misses + 1])
-            places.append(np.arange(rare, min(n, misses + 1)))
+            # one common shingle of each other class may stand before a pair
+            places.append(np.maximum(0, a + rare - CLASSES + 1))
+        if percent * n < 100 * PAIRED_FROM or 100 * n >= percent * PAIRED_TO:
+            entries.append(key[rare:needed])
+            places.append(np.arange(rare, min(n, needed)))
     return mix(np.concatenate(entries)), np.concatenate(places)
 
 
