@@ -25,7 +25,7 @@ def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
 
 def strip_blanks(c: ColumnOrName) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def device_kind(device_name: ColumnOrName) -> Column:
@@ -42,9 +42,9 @@ def utc_wall_clock(ts: ColumnOrName) -> Column:
     Calendar functions applied to the result (dates, months, text formats)
     are UTC whatever the session time zone is.
     """
-    return F.convert_timezone(
-        F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz")
-    )
+    # counted from the epoch: local wall-clock time repeats an hour each autumn
+    micros = F.make_dt_interval(secs=(F.unix_micros(_col(ts)) / F.lit(1_000_000).cast("decimal(20,0)")).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + micros
 
 
 def utc_day(ts: ColumnOrName) -> Column:
@@ -62,7 +62,7 @@ def time_label(ts: ColumnOrName, pattern: str = "MMM-dd HH:mm") -> Column:
     return F.date_format(utc_wall_clock(ts), pattern)
 
 
-def read_decimal(text: ColumnOrName, precision: int = 38, scale: int = 6) -> Column:
+def read_decimal(text: ColumnOrName, precision: int = 38, scale: int = 18) -> Column:
     """Text read as a decimal number, NULL when it is not one ('*', 'n/a', '')."""
     return _col(text).try_cast(f"decimal({precision},{scale})")
 

@@ -50,10 +50,12 @@ def tune_forest(
     seed: int = 42,
     parallelism: int = 4,
     features: str = FEATURES,
+    fold: str = "",
 ):
     """Grid search over forest depth and size by k-fold cross-validation,
     choosing the lowest RMSE of the raw prediction, then refitting the best
-    setting on all of ``train``.  Returns the CrossValidatorModel."""
+    setting on all of ``train``.  A column ``fold`` (0, 1, ...) may fix the
+    folds.  Returns the CrossValidatorModel."""
     forest = RandomForestRegressor(
         featuresCol=features, labelCol=label, predictionCol="raw_prediction", seed=seed
     )
@@ -73,6 +75,7 @@ def tune_forest(
         numFolds=folds,
         seed=seed,
         parallelism=parallelism,
+        foldCol=fold,
     )
     return cv.fit(train)
 

@@ -209,13 +209,13 @@ def exact_distinct_count(df: DataFrame, keys: Sequence[str], value: str, name: s
 def sketch_distinct_count(
     df: DataFrame, keys: Sequence[str], value: str, name: str, lg_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct ``value`` per key from HyperLogLog sketches.
+    """Estimated distinct ``value`` per key from theta sketches.
 
     Each task builds a fixed-size sketch per key (2**lg_k buckets) and only
     sketches are shuffled, so the cost does not grow with repeats or with a
-    hot key.  Small groups are held in the sketch's exact list mode; for
-    lg_k=14 the relative standard error of large groups is about 0.8%.
+    hot key.  Groups smaller than the sketch are counted exactly; for lg_k=14
+    the relative standard error of larger ones is about 0.8%.
     """
     return df.groupBy(*keys).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias(name)
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.col(value), lg_k)).alias(name)
     )

@@ -19,7 +19,7 @@ from quarry.functions.columns import strip_blanks, utc_day
 from quarry.operators.events import running_total, timeline, tumbling_counts, window_columns, window_totals
 from quarry.operators.relational import sketch_distinct_count, top_k
 from quarry.sources.catalog import replace_table
-from quarry.sources.files import TIMESTAMP_TEXT_FORMAT, file_inventory, scan_json_permissive, scan_text
+from quarry.sources.files import file_inventory, parse_json_lines, scan_json_permissive, scan_text
 from quarry.sources.tables import read_table
 from quarry.streaming.sessions import stream_session
 from quarry.streaming.sinks import drain_append, drain_complete, read_sink, read_versioned
@@ -138,7 +138,7 @@ FROM h
 
 
 def daily_active_doors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct doors with any action per UTC day (HyperLogLog)."""
+    """Estimated distinct doors with any action per UTC day (theta sketches)."""
     e = _events(spark, data_dir, "device_id", "time").where(F.col("time").isNotNull())
     return sketch_distinct_count(
         e.withColumn("day", utc_day("time")), ["day"], "device_id", "active_doors"
@@ -195,19 +195,22 @@ def staged_files(spark: SparkSession, path: str) -> DataFrame:
     return file_inventory(spark, path)
 
 
+def _stream_action_lines(
+    spark: SparkSession, path: str, files_per_trigger: int, state_partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    session = stream_session(spark, state_partitions)
+    lines = session.readStream.option("maxFilesPerTrigger", files_per_trigger).text(path)
+    return parse_json_lines(lines, ACTION_SCHEMA)
+
+
 def stream_action_files(
     spark: SparkSession, path: str, files_per_trigger: int = 1, state_partitions: int | None = None
 ) -> DataFrame:
     """Door-action JSON files read as a stream with the declared schema,
     ``files_per_trigger`` files per micro-batch, in arrival order, in a
-    session scoped to this stream (see ``stream_session``)."""
-    return (
-        stream_session(spark, state_partitions)
-        .readStream.schema(ACTION_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("timestampFormat", TIMESTAMP_TEXT_FORMAT)
-        .json(path)
-    )
+    session scoped to this stream (see ``stream_session``).  Malformed lines
+    are left out, as in the batch load."""
+    return _stream_action_lines(spark, path, files_per_trigger, state_partitions)[0]
 
 
 def action_hourly_counts_stream(
@@ -229,8 +232,11 @@ def action_events_archive(
     spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Append every delivered row, unchanged, to a Parquet table by a
-    checkpointed stream; each file lands exactly once across restarts."""
-    drain_append(stream_action_files(spark, source, files_per_trigger), table_dir, checkpoint)
+    checkpointed stream; each file lands exactly once across restarts.
+    Malformed lines go to a table of their own, ``table_dir``-rejected."""
+    parsed, malformed = _stream_action_lines(spark, source, files_per_trigger)
+    drain_append(parsed, table_dir, checkpoint)
+    drain_append(malformed, f"{table_dir}-rejected", f"{checkpoint}-rejected")
     return read_sink(spark, table_dir, ACTION_SCHEMA)
 
 

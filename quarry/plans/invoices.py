@@ -40,7 +40,8 @@ def _invoices(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _one_per_invoice(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["invoice_id"])
+    """A second load repeats whole rows, so equal rows are one invoice."""
+    return df.distinct()
 
 
 def invoice_net_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,3 +260,36 @@ def invoice_total_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFr
         F.col("q")[0].cast("decimal(10,2)").alias("p50"),
         F.col("q")[1].cast("decimal(10,2)").alias("p90"),
     )
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-purchase month buy again later.
+
+    A customer's months are few, so one row per customer and month is all
+    that leaves the first aggregate; repeated invoices change nothing."""
+    i = _invoices(spark, data_dir, "customer_id", "invoice_date").na.drop()
+    months = i.select("customer_id", utc_month("invoice_date").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    number = (F.months_between("month", "cohort")).cast("int")
+    active = months.join(first, "customer_id").groupBy("cohort", number.alias("month_number"))
+    active = active.agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = active.where("month_number = 0").select("cohort", F.col("active_customers").alias("cohort_size"))
+    return active.join(sizes, "cohort").select(
+        "cohort",
+        "month_number",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT customer_id, date_trunc('month', timezone('UTC', invoice_date))::DATE AS month
+  FROM invoices WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+),
+f AS (SELECT customer_id, min(month) AS cohort FROM m GROUP BY 1),
+a AS (SELECT cohort, datediff('month', cohort, month) AS n, count(*) AS active FROM m JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT a.cohort, a.n AS month_number, z.active AS cohort_size, a.active AS active_customers, a.active / z.active AS retention
+FROM a JOIN a AS z ON z.cohort = a.cohort AND z.n = 0
+"""

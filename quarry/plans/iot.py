@@ -143,7 +143,7 @@ FROM ({IOT_LATEST_DEVICE_REPORTS_SQL}) GROUP BY 1
 
 
 def iot_distinct_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct devices per (country, kind) from HyperLogLog
+    """Estimated distinct devices per (country, kind) from theta
     sketches; small groups are counted exactly by the sketch."""
     d = _kind_country(read_table(spark, data_dir, "iot_devices", "device_id", "device_name", "cn"))
     return sketch_distinct_count(d, ["country", "kind"], "device_id", "devices")

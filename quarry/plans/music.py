@@ -454,3 +454,16 @@ SELECT l.employee_id, CAST(l.depth AS INTEGER) AS depth, l.top_id,
        (t.reports_to IS NULL AND NOT l.looped) AS reaches_root
 FROM last l JOIN staff t ON t.employee_id = l.top_id
 """
+
+
+def track_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks and playing time per album and unit price."""
+    t = read_table(spark, data_dir, "tracks", "album_id", "unit_price", "milliseconds")
+    return t.groupBy("album_id", "unit_price").agg(
+        F.count(F.lit(1)).alias("tracks"), F.sum("milliseconds").alias("total_ms")
+    )
+
+
+TRACK_PRICE_SUMMARY_SQL = """
+SELECT album_id, unit_price, count(*) AS tracks, sum(milliseconds) AS total_ms FROM tracks GROUP BY ALL
+"""

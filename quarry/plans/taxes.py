@@ -9,12 +9,11 @@ The areas 0 and 9999 are state totals and "other" rows (sentinels).
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import read_decimal, truncate_to_int
+from quarry.functions.columns import keyed_uniform, read_decimal, truncate_to_int
 from quarry.operators.regression import (
     assemble_features,
     fit_least_squares,
@@ -277,25 +276,18 @@ FROM s FULL OUTER JOIN m ON s.zipcode = m.zip
 """
 
 SPLIT_SEED = 42
-ROWS_PER_TRAINING_PARTITION = 10_000
-
-
 def _split_features(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     """The area feature rows with a split label and a feature vector, kept
     in memory for the fits that follow (callers release them after fitting;
     the split is a keyed draw, so recomputed rows are the same rows).
 
-    There is one row per postal area, so the table stays small however
-    many returns and markets there are; it is spread over one partition per
-    ten thousand areas (at most the cluster's parallelism) instead of
-    inheriting the shuffle-partition setting, which keeps the many passes of
-    model fitting from paying for hundreds of near-empty tasks.
+    There is one row per postal area, and areas have at most four digits.  So
+    they are always one partition in order of area: bagging depends on both,
+    and the fitted model is then the same on every cluster.
     """
     table = area_feature_table(spark, data_dir)
     rows = assemble_features(keyed_split(table, "zipcode", 0.7, seed), FEATURE_SUMS)
-    areas = table.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(areas / ROWS_PER_TRAINING_PARTITION)))
-    return rows.repartition(parts).persist()
+    return rows.repartition(1).sortWithinPartitions("zipcode").persist()
 
 
 def market_count_linear_model(
@@ -332,9 +324,11 @@ def market_count_forest_tuning(
     """Random forest of markets per area tuned by cross-validated grid search
     on the train areas; the refitted best setting scores the test areas."""
     rows = _split_features(spark, data_dir, seed)
-    train = rows.where(F.col("split") == "train")
+    # folds are drawn by area too
+    fold = F.floor(keyed_uniform("zipcode", f"fold-{seed}") * folds).cast("int")
+    train = rows.where(F.col("split") == "train").withColumn("fold", fold)
     test = rows.where(F.col("split") == "test")
-    cv = tune_forest(train, "count", depths, trees, folds, seed)
+    cv = tune_forest(train, "count", depths, trees, folds, seed, fold="fold")
     rows.unpersist()
     best = cv.bestModel
     depth = int(best.getOrDefault("maxDepth"))

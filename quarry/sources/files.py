@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 CORRUPT_COLUMN = "_corrupt_record"
 
-# Text layout of timestamps written to and read from JSON and CSV files:
+# Text layout of timestamps written to JSON and CSV files (any ISO 8601 time
+# and epoch seconds are read):
 # ISO 8601 with microseconds and the UTC offset, so no precision is lost.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -27,18 +28,22 @@ def scan_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV with column types inferred from the values.
 
     Whole numbers become INT (or BIGINT when wider), other numbers DOUBLE and
-    everything else STRING; date-like text is kept as text.
+    everything else STRING: dates, times and truth values stay text.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .csv(path)
-    )
+    inferred = spark.read.option("header", True).option("inferSchema", True).csv(path).schema
+    kinds = {"int": IntegerType(), "bigint": LongType(), "double": DoubleType()}
+
+    def kind(field: StructField) -> DataType:
+        name = field.dataType.simpleString()
+        return DoubleType() if name.startswith("decimal") else kinds.get(name, StringType())
+
+    schema = StructType([StructField(f.name, kind(f)) for f in inferred])
+    return spark.read.option("header", True).schema(schema).csv(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """JSON lines read with a declared schema; no inference pass."""
-    return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_TEXT_FORMAT).json(path)
+    return spark.read.schema(schema).json(path)
 
 
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -46,32 +51,35 @@ def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("prefersDecimal", False).json(path)
 
 
-def scan_json_permissive(
-    spark: SparkSession, path: str, schema: StructType
-) -> tuple[DataFrame, DataFrame]:
-    """JSON lines under a declared schema, split into parsed and malformed.
+def parse_json_lines(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """Text lines (``value``) under a declared schema, split into parsed and
+    malformed; works on batches and on streams.
 
     Returns ``(parsed, malformed)``: ``parsed`` has the declared columns for
     every well-formed line; ``malformed`` has one ``raw`` text column for
-    each line that is not a JSON object or whose fields do not read as their
-    declared types.  Lines are parsed with ``from_json`` from the text
-    source, so both outputs are ordinary projections of one scan; blank
-    lines are skipped, as the JSON reader does.
+    each line that is not exactly one JSON object or whose fields do not read
+    as their declared types.  Blank lines are skipped, as the JSON reader
+    does.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType())])
-    options = {
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-        "timestampFormat": TIMESTAMP_TEXT_FORMAT,
-    }
-    lines = scan_text(spark, path).where(F.trim(F.col("value")) != "")
-    rows = lines.select("value", F.from_json("value", with_corrupt, options).alias("r"))
-    bad = F.col("r").isNull() | F.col(f"r.{CORRUPT_COLUMN}").isNotNull()
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+    lines = lines.where(F.trim(F.col("value")) != "")
+    # the parser stops after one object; as an array, the line shows its rest
+    objects = F.coalesce(F.json_array_length(F.concat(F.lit("["), "value", F.lit("]"))), F.lit(0))
+    rows = lines.select("value", objects.alias("objects"), F.from_json("value", with_corrupt, options).alias("r"))
+    bad = (F.col("objects") != 1) | F.col("r").isNull() | F.col(f"r.{CORRUPT_COLUMN}").isNotNull()
     parsed = rows.where(~bad).select(*[F.col(f"r.{c}").alias(c) for c in schema.fieldNames()])
     malformed = rows.where(bad).select(F.col("value").alias("raw"))
     return parsed, malformed
 
 
+def scan_json_permissive(
+    spark: SparkSession, path: str, schema: StructType
+) -> tuple[DataFrame, DataFrame]:
+    """JSON files as ``(parsed, malformed)``; see ``parse_json_lines``."""
+    return parse_json_lines(scan_text(spark, path), schema)
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of text files, one ``value`` row per line, empty lines kept."""
     return spark.read.option("recursiveFileLookup", True).text(path)

@@ -159,15 +159,13 @@ def test_stream_and_batch_counts_agree_on_late_rows(spark, scratch):
     assert _rows(streamed) == _rows(batch)
 
 
-def test_ingest_with_a_horizon_drops_prompt_copies(spark, scratch):
+def test_ingest_keeps_a_late_first_delivery(spark, scratch):
     src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "table", "ckpt"))
-    schema = "ad_id long, impression_time timestamp"
-    a = spark.sql(
-        "SELECT * FROM VALUES (1, TIMESTAMP'2025-01-01 10:00:00+00:00'), (1, TIMESTAMP'2025-01-01 10:00:00+00:00'),"
-        " (2, TIMESTAMP'2025-01-01 10:05:00+00:00') AS t(ad_id, impression_time)"
-    )
-    a.write.parquet(src)
-    out = ingest_impressions(spark, src, spark.createDataFrame([], schema).schema, table, ckpt, horizon="1 hour")
+    schema = spark.createDataFrame([], "ad_id long, impression_time timestamp").schema
+    for day, ads in ((9, (1, 1)), (1, (2, 1))):
+        rows = ", ".join(f"({ad}, TIMESTAMP'2025-01-0{day} 10:00:00+00:00')" for ad in ads)
+        spark.sql(f"SELECT * FROM VALUES {rows} AS t(ad_id, impression_time)").write.mode("append").parquet(src)
+        out = ingest_impressions(spark, src, schema, table, ckpt)
     assert sorted(r.ad_id for r in out.collect()) == [1, 2]
 
 
