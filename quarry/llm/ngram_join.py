@@ -102,7 +102,8 @@ def frequency_levels(cells: np.ndarray) -> tuple[np.ndarray, int]:
     level from which shingles count as frequent (well above a cell's mean)."""
     mean = cells.mean()
     level = lambda x: np.minimum(255, np.round(8 * np.log2(1.0 + x))).astype(np.uint8)
-    return level(cells), int(level(mean + 8 * mean**0.5 + 64))
+    # slice by slice, to spare the driver a large table of floats
+    return np.concatenate([level(x) for x in np.split(cells, SLICES)]), int(level(mean + 8 * mean**0.5 + 64))
 
 
 def index_entries(shingles: np.ndarray, levels: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,6 +117,7 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, frequent: int, perce
     rare = int(np.searchsorted(key, np.uint64(frequent) << np.uint64(56)))
     entries = [key[: min(rare, needed)]]
     places = [np.arange(len(entries[0]))]
+    pairs = 0
     if rare < needed:
         if PAIRED_FROM <= n <= PAIRED_TO:
             often = key[rare:]
@@ -128,11 +130,14 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, frequent: int, perce
             a, b = a[kind[a] == kind[b]], b[kind[a] == kind[b]]
             entries.append(mix(often[a]) * np.uint64(3) + often[b])
             # one common shingle of each other class may stand before a pair
-            places.append(np.maximum(0, a + rare - CLASSES + 1))
+            places.append(a + rare - CLASSES + 1)
+            pairs = len(a)
         if percent * n < 100 * PAIRED_FROM or 100 * n >= percent * PAIRED_TO:
-            entries.append(key[rare:needed])
-            places.append(np.arange(rare, min(n, needed)))
-    return mix(np.concatenate(entries)), np.concatenate(places)
+            entries.insert(1, key[rare:needed])
+            places.insert(1, np.arange(rare, min(n, needed)))
+    entries = mix(np.concatenate(entries)) << np.uint64(1)
+    entries[len(entries) - pairs :] |= np.uint64(1)  # odd numbers are pairs
+    return entries, np.concatenate(places)
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -255,10 +260,18 @@ def near_duplicates(
         .join(roots.toDF("partner", "proot"), "partner", "left")
         .select("entry", "key", "n", "place", F.coalesce("root", "key").alias("root"), F.coalesce("proot", "partner").alias("proot"))
     )
-    outside = placed.where("root <> proot").select(
-        "entry", F.col("key").alias("okey"), F.col("n").alias("on"), F.col("place").alias("oplace"), F.col("root").alias("oroot")
+    # only entries with members of several components are of interest now
+    mixed = placed.where("root <> proot").select("entry").distinct()
+    members = saved(placed.join(mixed, "entry"), "mixed-entries")
+    order = F.array_sort(F.collect_list(F.struct(F.expr("entry & 1").alias("pair"), "place", "entry")))
+    lists = members.groupBy("key").agg(F.transform(order, lambda e: e["entry"]).alias("entries"))
+    members = members.join(lists, "key")
+    outside = members.where("root <> proot").select(
+        "entry", *[F.col(c).alias(f"o{c}") for c in ("key", "n", "place", "root", "entries")]
     )
-    second = outside.join(placed, "entry").where("oroot <> root").where(reachable("n", "place", "on", "oplace"))
+    # two sets may share many entries; their first common one stands for all
+    first_common = F.get(F.array_intersect("entries", "oentries"), F.lit(0)) == F.col("entry")
+    second = outside.join(members, "entry").where("oroot <> root").where(reachable("n", "place", "on", "oplace") & first_common)
     second = saved(pairs(second, "key", "okey").join(first, ["a", "b"], "left_anti"), "candidates")
     if not second.isEmpty():
         roots = connected_components(links.union(_verified(rows, second, width, percent)))
