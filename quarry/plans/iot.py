@@ -166,15 +166,23 @@ def hourly_kind_readings(reports: DataFrame) -> DataFrame:
     )
 
 
-def iot_reading_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_readings(
+    spark: SparkSession, data_dir: str, table_dir: str, checkpoint: str, name: str | None = None
+) -> DataFrame:
     """Stream the device reports and keep per-kind hourly counts and mean
     temperature in a Parquet table (complete mode, no watermark, so late
-    reports still count).  Returns the table after all reports are read."""
+    reports still count).  A restart with the same table and checkpoint adds
+    new files only.  Returns the table after all reports are read; it can be
+    queried as ``name`` too if one is given."""
     reports = stream_table(stream_session(spark), data_dir, "iot_devices", "device_name", "temp", "ts_ms")
-    out, ckpt = fresh_dir(spark, "iot-hourly"), fresh_dir(spark, "iot-hourly-ckpt")
     counts = hourly_kind_readings(reports)
-    drain_complete(counts, out, ckpt)
-    return read_versioned(spark, out, counts.schema)
+    drain_complete(counts, table_dir, checkpoint, name)
+    return read_versioned(spark, table_dir, counts.schema)
+
+
+def iot_reading_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stream_hourly_readings`` into a new table."""
+    return stream_hourly_readings(spark, data_dir, fresh_dir(spark, "iot-hourly"), fresh_dir(spark, "iot-hourly-ckpt"))
 
 
 IOT_READING_HOURLY_SQL = """

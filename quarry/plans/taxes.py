@@ -25,6 +25,7 @@ from quarry.operators.relational import keyed_split, top_k
 from quarry.operators.stats import describe_columns, parse_report
 from quarry.sources.catalog import replace_table
 from quarry.sources.files import scan_csv_inferred, scan_csv_text
+from quarry.sources.scratch import fresh_dir
 from quarry.sources.tables import read_table
 
 SENTINEL_AREAS = (0, 9999)
@@ -276,10 +277,11 @@ FROM s FULL OUTER JOIN m ON s.zipcode = m.zip
 """
 
 SPLIT_SEED = 42
+
+
 def _split_features(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
-    """The area feature rows with a split label and a feature vector, kept
-    in memory for the fits that follow (callers release them after fitting;
-    the split is a keyed draw, so recomputed rows are the same rows).
+    """The area feature rows with a split label and a feature vector, written
+    once, so that fitting and scoring do not read the raw tables again.
 
     There is one row per postal area, and areas have at most four digits.  So
     they are always one partition in order of area: bagging depends on both,
@@ -287,7 +289,9 @@ def _split_features(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     """
     table = area_feature_table(spark, data_dir)
     rows = assemble_features(keyed_split(table, "zipcode", 0.7, seed), FEATURE_SUMS)
-    return rows.repartition(1).sortWithinPartitions("zipcode").persist()
+    path = fresh_dir(spark, "area-rows")
+    rows.repartition(1).sortWithinPartitions("zipcode").write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def market_count_linear_model(
@@ -298,7 +302,6 @@ def market_count_linear_model(
     'train' or 'test'.  The split is a repeatable draw on the area."""
     rows = _split_features(spark, data_dir, seed)
     model = fit_least_squares(rows.where(F.col("split") == "train"), "count")
-    rows.unpersist()
     scored = score_rows(model, rows, "count")
     return scored.select("zipcode", "split", "raw_prediction", "prediction", "count", "equal")
 
@@ -329,7 +332,6 @@ def market_count_forest_tuning(
     train = rows.where(F.col("split") == "train").withColumn("fold", fold)
     test = rows.where(F.col("split") == "test")
     cv = tune_forest(train, "count", depths, trees, folds, seed, fold="fold")
-    rows.unpersist()
     best = cv.bestModel
     depth = int(best.getOrDefault("maxDepth"))
     n_trees = int(best.getNumTrees)

@@ -2,12 +2,11 @@
 
 A stateful stream fixes its number of state partitions from
 ``spark.sql.shuffle.partitions`` when it first starts, and keeps it for the
-life of its checkpoint.  The right number follows the cluster's parallelism
-rather than the batch setting (which may be tuned for terabyte shuffles, or
-left at a default of 200 on a laptop).  Each stream is therefore built in a
-new session that shares the SparkContext, carries over the caller's runtime
-settings and sets only the partition count, so the caller's session is
-never changed.
+life of its checkpoint.  A number that the caller has set is used as it is.
+Only a local session without one takes the machine's cores, as Spark's
+default of 200 would make hundreds of tiny state files a batch there.  Each
+stream is built in a new session that shares the SparkContext and carries
+over the caller's runtime settings, so the caller's session is never changed.
 """
 
 from __future__ import annotations
@@ -15,15 +14,24 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+def stream_session(spark: SparkSession, state_partitions: int | None = None, large_state: bool = False) -> SparkSession:
     """A session for building one stream, with ``state_partitions`` (default:
-    the cluster's default parallelism) as its shuffle and state partitions."""
+    as described above) as its shuffle and state partitions.  With
+    ``large_state``, state that grows with the input is kept in RocksDB on
+    the executors' disks instead of their heaps."""
     scoped = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if key != SHUFFLE_PARTITIONS and spark.conf.isModifiable(key):
+    settings = spark.conf.getAll
+    for key, value in settings.items():
+        if spark.conf.isModifiable(key):
             scoped.conf.set(key, value)
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    scoped.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+    if state_partitions is None and SHUFFLE_PARTITIONS not in settings and spark.sparkContext.master.startswith("local"):
+        state_partitions = spark.sparkContext.defaultParallelism
+    if state_partitions is not None:
+        scoped.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    if large_state:
+        scoped.conf.set(STATE_STORE, ROCKSDB)
     return scoped

@@ -7,15 +7,16 @@ import time
 from pyspark.sql import functions as F
 
 from quarry.operators.events import timeline, tumbling_counts, window_totals
-from quarry.plans.ads import ingest_impressions
+from quarry.plans.ads import ingest_impressions, join_ad_streams, match_within_minute
 from quarry.plans.doors import (
     action_counts_watermarked,
     action_events_archive,
     action_hourly_counts_stream,
     hourly_action_counts,
 )
-from quarry.sources.files import scan_json
 from quarry.plans.doors import ACTION_SCHEMA
+from quarry.plans.iot import stream_hourly_readings
+from quarry.sources.files import scan_json
 from quarry.streaming.joins import join_unbounded, join_within
 from quarry.streaming.sinks import drain_append
 
@@ -236,10 +237,10 @@ def test_stream_session_sets_partitions_without_touching_the_caller(spark):
     assert scoped.conf.get("spark.sql.shuffle.partitions") == "3"
     assert scoped.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert stream_session(spark).conf.get("spark.sql.shuffle.partitions") == str(spark.sparkContext.defaultParallelism)
+    assert stream_session(spark).conf.get("spark.sql.shuffle.partitions") == before
 
 
-def test_stream_jobs_record_cluster_parallelism_in_their_checkpoint(spark, scratch):
+def test_stream_jobs_keep_the_partition_number_that_the_caller_set(spark, scratch):
     import json
 
     src, table, ckpt = (os.path.join(scratch, n) for n in ("src", "table", "ckpt"))
@@ -252,4 +253,42 @@ def test_stream_jobs_record_cluster_parallelism_in_their_checkpoint(spark, scrat
         spark.conf.set("spark.sql.shuffle.partitions", before)
     with open(os.path.join(ckpt, "offsets", "0")) as f:
         metadata = json.loads(f.read().splitlines()[1])
-    assert metadata["conf"]["spark.sql.shuffle.partitions"] == str(spark.sparkContext.defaultParallelism)
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
+
+
+def test_a_new_checkpoint_on_an_old_table_shows_its_own_result(spark, scratch):
+    src, table = os.path.join(scratch, "src"), os.path.join(scratch, "table")
+    now = time.time()
+    for i, lines in enumerate((FIRST, SECOND)):
+        _deliver(src, f"f{i}.json", lines, now + i)
+    action_hourly_counts_stream(spark, src, table, os.path.join(scratch, "c1"))
+    _deliver(src, "f3.json", LATE, now + 2)
+    out = action_hourly_counts_stream(spark, src, table, os.path.join(scratch, "c2"), files_per_trigger=3)
+    assert _rows(out) == _rows(hourly_action_counts(scan_json(spark, src, ACTION_SCHEMA)))
+    assert len({os.path.dirname(f) for f in out.inputFiles()}) == 1
+
+
+def _add_rows(spark, folder, name, rows, schema):
+    spark.sql(f"SELECT * FROM VALUES {rows} AS t({schema})").write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+
+
+def test_ad_joins_restart_without_repeats_and_can_be_read_by_name(spark, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for ad in (1, 2):
+        _add_rows(spark, scratch, "ad_impressions", f"({ad}L, TIMESTAMP'2025-01-0{ad} 10:00:00Z')", "ad_id, impression_time")
+        _add_rows(spark, scratch, "ad_clicks", f"({ad}L, TIMESTAMP'2025-01-0{ad} 10:00:30Z')", "ad_id, click_time")
+        for _ in range(2):
+            join_ad_streams(spark, scratch, match_within_minute("inner"), out, ckpt, "joined_ads")
+        assert sorted(r.ad_id for r in spark.table("joined_ads").collect()) == list(range(1, ad + 1))
+    spark.sql("DROP VIEW joined_ads")
+
+
+def test_hourly_readings_restart_and_can_be_read_by_name(spark, scratch):
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for n in (1, 2):
+        _add_rows(spark, scratch, "iot_devices", "('sensor-pad-1', 20L, 1000L)", "device_name, temp, ts_ms")
+        for _ in range(2):
+            table = stream_hourly_readings(spark, scratch, out, ckpt, "hourly_readings")
+            assert [(r.kind, r.reports) for r in table.collect()] == [("sensor-pad", n)]
+            assert spark.table("hourly_readings").collect() == table.collect()
+    spark.sql("DROP VIEW hourly_readings")
