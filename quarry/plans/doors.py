@@ -214,22 +214,22 @@ def stream_action_files(
 
 
 def action_hourly_counts_stream(
-    spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_trigger: int = 1, name: str | None = None
 ) -> DataFrame:
     """Hourly action counts kept up to date from a folder of JSON files.
 
     Complete mode without a watermark: every batch writes the full counts
     as a new version of the table, so late rows always count.  Restarting
     with the same checkpoint and table continues from the last committed
-    file.  Returns the newest version.
+    file.  Returns the newest version, which can be queried as ``name`` too.
     """
     counts = hourly_action_counts(stream_action_files(spark, source, files_per_trigger))
-    drain_complete(counts, table_dir, checkpoint)
+    drain_complete(counts, table_dir, checkpoint, name)
     return read_versioned(spark, table_dir, counts.schema)
 
 
 def action_events_archive(
-    spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_trigger: int = 1, name: str | None = None
 ) -> DataFrame:
     """Append every delivered row, unchanged, to a Parquet table by a
     checkpointed stream; each file lands exactly once across restarts.
@@ -237,7 +237,7 @@ def action_events_archive(
     parsed, malformed = _stream_action_lines(spark, source, files_per_trigger)
     drain_append(parsed, table_dir, checkpoint)
     drain_append(malformed, f"{table_dir}-rejected", f"{checkpoint}-rejected")
-    return read_sink(spark, table_dir, ACTION_SCHEMA)
+    return read_sink(spark, table_dir, ACTION_SCHEMA, name)
 
 
 def action_counts_watermarked(
@@ -247,6 +247,7 @@ def action_counts_watermarked(
     checkpoint: str,
     delay: str = "2 hours",
     files_per_trigger: int = 1,
+    name: str | None = None,
 ) -> DataFrame:
     """Final hourly action counts in append mode.
 
@@ -263,7 +264,7 @@ def action_counts_watermarked(
         .select("action", *window_columns(), "count")
     )
     drain_append(counts, table_dir, checkpoint)
-    return read_sink(spark, table_dir, counts.schema)
+    return read_sink(spark, table_dir, counts.schema, name)
 
 
 # The parsed-table, archive and raw-load results are the delivered rows unchanged.

@@ -75,8 +75,9 @@ def test_archive_lands_each_file_once_across_restarts(spark, scratch):
     assert action_events_archive(spark, src, table, ckpt).count() == 3
     assert action_events_archive(spark, src, table, ckpt).count() == 3
     _deliver(src, "f2.json", SECOND, now + 1)
-    out = action_events_archive(spark, src, table, ckpt)
-    assert out.count() == 6
+    out = action_events_archive(spark, src, table, ckpt, name="archived_actions")
+    assert out.count() == spark.table("archived_actions").count() == 6
+    spark.sql("DROP VIEW archived_actions")
     assert out.where(F.col("device_id") == 42).count() == 3
 
 
