@@ -13,7 +13,10 @@ prefixes:
    met.  Very short sets may have no pair in common, and very long ones would
    give too many pairs; both index frequent shingles singly.  Sets near those
    limits do both, so that no two sizes miss each other.
-3. Candidates from common index entries are verified on the whole sets.
+3. Candidates from common index entries are first held against a small
+   bitmap of each set, which tells the least number of shingles that two sets
+   differ in.  It drops most unlike pairs and no others; the rest are
+   verified on the whole sets.
 
 A large group of near copies shares its index entries, and pairing all of
 it would grow with its square.  So each entry first offers its members one
@@ -50,6 +53,8 @@ SLICES = 64
 #: classes of frequent shingles, and the sizes of sets that index them in pairs
 CLASSES = 8
 PAIRED_FROM, PAIRED_TO = 18, 160
+#: 64-bit words of a set's bitmap
+BITMAP = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -144,6 +149,15 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True))[0].astype(np.int64))
 
 
+def parity_bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each of 256 shares of all shingles, whether the set holds an odd
+    number of them.  Two sets differ in a shingle at least for every bit that
+    their bitmaps differ in."""
+    size = 64 * len(BITMAP)
+    odd = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _indexed(rows: DataFrame, width: int, percent: int, levels, frequent: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.frombuffer(levels.value, np.uint8)
@@ -151,11 +165,12 @@ def _indexed(rows: DataFrame, width: int, percent: int, levels, frequent: int) -
         for batch in batches:
             at = 0
             for part in _batches(batch.column(1)):
-                sizes, keys, entries, places = [], [], [], []
+                sizes, keys, bitmaps, entries, places = [], [], [], [], []
                 for s in shingle_sets(part, width):
                     key = _set_key(s) if len(s) else None
                     sizes.append(len(s))
                     keys.append(key)
+                    bitmaps.append(parity_bitmap(s))
                     e, p = (s[:0], s[:0]) if not len(s) or key in seen else index_entries(s, table, frequent, percent)
                     seen.add(key)
                     entries.append(e.astype(np.int64))
@@ -164,14 +179,16 @@ def _indexed(rows: DataFrame, width: int, percent: int, levels, frequent: int) -
                     batch.column(0).slice(at, len(part)),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.int64()),
+                    *[pa.array(bits) for bits in np.reshape(bitmaps, (-1, len(BITMAP))).astype(np.int64).T.copy()],
                     pa.array(entries, pa.list_(pa.int64())),
                     pa.array(places, pa.list_(pa.int32())),
                 ]
                 at += len(part)
-                yield pa.record_batch(columns, ["id", "n", "key", "entries", "places"])
+                yield pa.record_batch(columns, ["id", "n", "key", *BITMAP, "entries", "places"])
 
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(index, f"id {kind}, n long, key long, entries array<long>, places array<int>")
+    bits = ", ".join(f"{b} long" for b in BITMAP)
+    return rows.mapInArrow(index, f"id {kind}, n long, key long, {bits}, entries array<long>, places array<int>")
 
 
 def _wanted_sets(rows: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
@@ -249,9 +266,20 @@ def near_duplicates(
     def pairs(df: DataFrame, a: str, b: str) -> DataFrame:
         return df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
-    first = saved(
-        pairs(shared.where("key <> partner").where(reachable("n", "place", "pn", "pplace")), "key", "partner"), "candidates"
-    )
+    bitmaps = indexed.where("key is not null").select("key", F.col("n").alias("size"), *BITMAP).distinct()
+
+    def renamed(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select([F.col(c).alias(prefix + c) for c in df.columns])
+
+    def alike(a: str, b: str):
+        # the most that two sets can have in common by their bitmaps
+        differ = sum(F.bit_count(F.col(a + c).bitwiseXOR(F.col(b + c))) for c in BITMAP)
+        both = F.col(a + "size") + F.col(b + "size")
+        return (100 + percent) * (both - differ) >= 2 * percent * both
+
+    first = pairs(shared.where("key <> partner").where(reachable("n", "place", "pn", "pplace")), "key", "partner")
+    first = first.join(renamed(bitmaps, "a_"), F.col("a") == F.col("a_key")).join(renamed(bitmaps, "b_"), F.col("b") == F.col("b_key"))
+    first = saved(first.where(alike("a_", "b_")).select("a", "b"), "candidates")
     links = _verified(rows, first, width, percent)
     roots = connected_components(links)
 
@@ -262,17 +290,11 @@ def near_duplicates(
     )
     # only entries with members of several components are of interest now
     mixed = placed.where("root <> proot").select("entry").distinct()
-    members = saved(placed.join(mixed, "entry"), "mixed-entries")
-    order = F.array_sort(F.collect_list(F.struct(F.expr("entry & 1").alias("pair"), "place", "entry")))
-    lists = members.groupBy("key").agg(F.transform(order, lambda e: e["entry"]).alias("entries"))
-    members = members.join(lists, "key")
-    outside = members.where("root <> proot").select(
-        "entry", *[F.col(c).alias(f"o{c}") for c in ("key", "n", "place", "root", "entries")]
-    )
-    # two sets may share many entries; their first common one stands for all
-    first_common = F.get(F.array_intersect("entries", "oentries"), F.lit(0)) == F.col("entry")
-    second = outside.join(members, "entry").where("oroot <> root").where(reachable("n", "place", "on", "oplace") & first_common)
-    second = saved(pairs(second, "key", "okey").join(first, ["a", "b"], "left_anti"), "candidates")
+    members = saved(placed.join(mixed, "entry").join(bitmaps, "key"), "mixed-entries")
+    outside = renamed(members.where("root <> proot"), "o_")
+    second = outside.join(renamed(members, "m_"), F.col("o_entry") == F.col("m_entry")).where("o_root <> m_root")
+    second = second.where(reachable("m_n", "m_place", "o_n", "o_place") & alike("o_", "m_"))
+    second = saved(pairs(second, "m_key", "o_key").join(first, ["a", "b"], "left_anti"), "candidates")
     if not second.isEmpty():
         roots = connected_components(links.union(_verified(rows, second, width, percent)))
 
