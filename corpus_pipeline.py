@@ -6,7 +6,8 @@ Five stages, each over all documents that the one before it kept:
 2. near duplicates: one document of each group stays;
 3. decontamination: documents with benchmark passages go;
 4. secrets: credentials are masked, the documents stay;
-5. packing: every document gets its places in sequences of 1024 tokens.
+5. packing: the tokens of every document get their places in sequences of
+   1024 tokens.
 
 Each stage's result is written to shared storage and read again, so a lost
 executor costs no more than the current stage.  All stages but the last one
@@ -51,9 +52,15 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens go: sequence and offset of each piece."""
-    pieces = packing.token_pieces(docs, packing.vocabulary_path()).drop("ids")
-    return packing.pack(pieces)
+    """The tokens of each document and where they go: every piece with its
+    ``ids`` (little-endian 16-bit numbers), sequence and offset.  ``row`` tells
+    documents apart, as ids may repeat or be missing."""
+    named = docs.select(F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("id"), "text")
+    pieces = packing.token_pieces(named, packing.vocabulary_path(), id_column="id", id_bytes=2)
+    pieces = saved(pieces.select("id.*", "piece", "start", "length", "ids"), "token-pieces")
+    # the ids take no part in the ranking, so they are moved once only
+    places = packing.pack(pieces.select("row", "piece", "length")).drop("length")
+    return pieces.join(places, ["row", "piece"]).select(*pieces.columns, "sequence_id", "offset")
 
 
 STAGES = [

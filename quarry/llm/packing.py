@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,7 @@ class Encoder(dict):
             if all(c in byte_of for c in token) and not token.startswith("<|"):
                 ranks[bytes(byte_of[c] for c in token)] = rank
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.largest = max(ranks.values())
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
@@ -88,15 +90,23 @@ def encoder(path: str) -> Encoder:
 
 
 def token_pieces(
-    documents: DataFrame, vocabulary: str, length: int = 1024, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    vocabulary: str,
+    length: int = 1024,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    id_bytes: int = 4,
 ) -> DataFrame:
     """The token ids of every text and its end token, in pieces of at most
     ``length``: all but a document's first one are full.  Columns: the id,
     ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids``
-    (little-endian 32-bit numbers)."""
+    (little-endian numbers of ``id_bytes`` bytes each: 4, or 2 for a vocabulary
+    of at most 65,536 tokens)."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode, largest = encoder(vocabulary).encode, encoder(vocabulary).largest
+        if largest >= 1 << 8 * id_bytes:
+            raise ValueError(f"token id {largest} does not fit into {id_bytes} bytes")
         end = array("I", [END]).tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -105,13 +115,15 @@ def token_pieces(
                 for i, text in enumerate(part.column(1)):
                     data = encode(text.as_py() or "") + end
                     total = len(data) // 4
+                    if id_bytes != 4:
+                        data = np.frombuffer(data, "<u4").astype(f"<u{id_bytes}").tobytes()
                     cut = [0, *range(total % length or length, total + 1, length)]
                     for k, (a, b) in enumerate(zip(cut, cut[1:])):
                         row.append(i)
                         piece.append(k)
                         start.append(a)
                         size.append(b - a)
-                        ids.append(data[4 * a : 4 * b])
+                        ids.append(data[id_bytes * a : id_bytes * b])
                 columns = [part.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64())]
                 columns += [pa.array(size, pa.int64()), pa.array(ids, pa.binary())]
                 yield pa.record_batch(columns, [id_column, "piece", "start", "length", "ids"])

@@ -1,8 +1,12 @@
 """The corpus pipeline: what each stage keeps, on stored and on odd rows."""
 
+from collections import defaultdict
 
 import corpus_pipeline
+import numpy as np
+from tokenizers import Tokenizer
 
+from quarry.llm.packing import vocabulary_path
 from quarry.llm.secrets import with_secrets
 from quarry.sources.tables import read_table
 
@@ -31,3 +35,16 @@ def test_odd_rows_pass_all_stages(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len(packed) == 3 and sorted(r.length for r in packed)[:2] == [1, 1]
+
+
+def test_packed_pieces_hold_the_tokens_of_every_document(spark):
+    rows = [(None, "no id"), (None, "é 漢"), (1, "word " * 3000), (1, "other " * 3000), (2, None), (2, "twice"), (2, "twice")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = defaultdict(list)
+    for r in corpus_pipeline.packed_documents(spark, docs, "").collect():
+        ids = np.frombuffer(r.ids, "<u2").tolist()
+        assert len(ids) == r.length and r.offset + r.length <= 1024
+        found[r.row, r.doc_id].append((r.piece, ids))
+    decode = Tokenizer.from_file(vocabulary_path()).decode
+    texts = [(doc, decode([i for _, ids in sorted(pieces) for i in ids][:-1])) for (_, doc), pieces in found.items()]
+    assert sorted(texts, key=str) == sorted([(doc, text or "") for doc, text in rows], key=str)
