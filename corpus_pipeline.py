@@ -33,8 +33,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates: five-word
     shingles, a Jaccard similarity of 0.8 or more.  Documents are told apart
-    by their place in the stored table, as ids may repeat or be missing."""
-    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    by a row number, as ids may repeat or be missing.  It is stored with them:
+    computed anew, it could name other rows."""
+    placed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     found = ngram_join.near_duplicates(placed, "_row", width=5, percent=80)
     return placed.join(found.where("_row = component_id"), "_row", "left_semi").select(docs.columns)
 

@@ -48,3 +48,16 @@ def test_packed_pieces_hold_the_tokens_of_every_document(spark):
     decode = Tokenizer.from_file(vocabulary_path()).decode
     texts = [(doc, decode([i for _, ids in sorted(pieces) for i in ids][:-1])) for (_, doc), pieces in found.items()]
     assert sorted(texts, key=str) == sorted([(doc, text or "") for doc, text in rows], key=str)
+
+
+def test_near_duplicates_do_not_depend_on_how_files_are_split(spark, tmp_path):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(30))
+    rows = [(i, text(i % 20)) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8).write.parquet(f"{tmp_path}/documents")
+    found = corpus_pipeline.different_documents(spark, spark.read.parquet(f"{tmp_path}/documents"), "")
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)  # all files in one partition from here on
+    try:
+        kept = [r.text for r in found.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted(kept) == sorted(text(i) for i in range(20))
