@@ -4,8 +4,9 @@ Texts are cut into units: lines, and sentences within a line.  Each unit is
 normalised to its lower-cased words and hashed.  Digests are grouped over
 the whole corpus; the earliest occurrence of a unit, in order of document id
 and position, is kept and every later one marked.  Neighbouring marked units
-form a passage.  Passages from a least number of words on are removed, so
-that headings and licence lines, which recur by nature, stay.
+form a passage.  A least number of words can be asked for, so that headings
+and licence lines, which recur by nature, stay; it also spares passages that
+are cut within their sentences.
 
 Positions are those of the source text, in characters (code points), ends
 exclusive.  Units cover a text without gaps, so removal needs no repair.
@@ -127,5 +128,5 @@ def without_passages(documents: DataFrame, passages: DataFrame, id_column: str =
 
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages of all documents that an earlier text has already."""
-    return repeated_passages(read_table(spark, data_dir, "documents", "doc_id", "text")).drop("row")
+    """All passages, however short, that an earlier text has already."""
+    return repeated_passages(read_table(spark, data_dir, "documents", "doc_id", "text"), least_words=1).drop("row")

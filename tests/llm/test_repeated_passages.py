@@ -3,7 +3,7 @@
 import random
 import re
 
-from quarry.llm.repeated_passages import repeated_passages, without_passages
+from quarry.llm.repeated_passages import document_repeated_passages, repeated_passages, without_passages
 
 
 def plain_units(text):
@@ -65,3 +65,10 @@ def test_a_shared_passage_is_found_inside_other_text(spark):
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found} == {2, None} and all(r.kept_id == 1 for r in found)
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_the_job_reports_short_passages_too(spark, tmp_path):
+    rows = [(1, "Own words. A short line.\nEnd"), (2, "Others here. A short line.\nend"), (3, "End")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_repeated_passages(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in found) == expected(rows, 1) and {r.doc_id for r in found} == {2, 3}
