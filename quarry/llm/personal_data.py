@@ -58,7 +58,8 @@ SIGN = re.compile(
     rf"|(?<=[a-z0-9]) (at) (?={LABEL}(?: dot {LABEL}){{0,4}} dot (?:{TOP_DOMAINS})\b)"
     rf"|(?<=[a-z0-9]) (dot) (?=(?:{LABEL} dot ){{0,4}}(?:{TOP_DOMAINS})\b)"
 )
-SIGN_HINT = re.compile(r"(?i)[\[({<] ?at ?[\])}>]| at [a-z0-9-]{1,60} dot ")
+#: in every text that SIGN matches, and faster to search for
+SIGN_HINT = re.compile(r"(?i)[\[({<] ?(?:at|dot) ?[\])}>]| dot ")
 
 
 class Rewritten(NamedTuple):

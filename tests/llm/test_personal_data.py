@@ -64,6 +64,17 @@ def test_disguises_are_mapped_back_to_the_source():
     assert hidden("host １９２.168.٠.1 up") == [("１９２.168.٠.1", 1)]
 
 
+def test_each_disguise_is_found_alone():
+    for text, kind in [
+        ("jo@example[dot]org", 0),
+        ("jo@example dot org", 0),
+        ("jo[at]example.org", 0),
+        ("jo at example dot org", 0),
+        ("10[dot]0[dot]0[dot]1", 1),
+    ]:
+        assert hidden(f"so {text}, or") == [(text, kind)]
+
+
 def test_ordinary_words_are_left_alone():
     for text in ["look at the dot on the map", "one two three four", "at dot", "meet at noon. а б в", "a@b.com and a dot here"]:
         assert hidden(text) == []
