@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -47,11 +48,15 @@ class Encoder(dict):
 
     A single blank always starts a word, so texts are encoded in chunks
     between blanks.  The encoder is a dict of the chunks met so far, which is
-    emptied when it has grown to a fixed size."""
+    emptied when it has grown to a fixed size.  Where a text holds one of the
+    file's added tokens as written, it gets that token's id."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            file = json.load(f)
+        vocabulary = file["model"]["vocab"]
+        self.added = {t["content"]: t["id"] for t in file.get("added_tokens") or ()}
+        self.between = re.compile("(%s)" % "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))))
         # the file writes bytes as characters: printable ones as themselves,
         # the others in order from character 256 on
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -62,7 +67,7 @@ class Encoder(dict):
             if all(c in byte_of for c in token) and not token.startswith("<|"):
                 ranks[bytes(byte_of[c] for c in token)] = rank
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.largest = max(ranks.values())
+        self.largest = max([*ranks.values(), *self.added.values()])
 
     def _encode(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
@@ -76,6 +81,12 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(map(text.__contains__, self.added)):
+            parts = self.between.split(text)  # every second one is an added token
+            return b"".join(array("I", [self.added[p]]).tobytes() if i % 2 else self._plain(p) for i, p in enumerate(parts))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         odd = BLANK_PAIRS if text.isascii() and text.isprintable() else BLANK_PAIRS + tuple(OTHER_BLANKS)
         if text[:1] == " " or text[-1:] == " " or any(map(text.__contains__, odd)):
             return self._encode(text)

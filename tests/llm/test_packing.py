@@ -16,9 +16,7 @@ from quarry.sources.tables import read_table
 
 @cache
 def reference_tokenizer():
-    tokenizer = Tokenizer.from_file(packing.vocabulary_path())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(packing.vocabulary_path())
 
 
 def reference_ids(texts):
@@ -32,7 +30,7 @@ TEXT = st.text(st.one_of(st.sampled_from(" \n\t'a.Zs1é² \x1c漢"), st.charact
 @settings(max_examples=400, deadline=None)
 @given(st.lists(TEXT, min_size=1, max_size=5))
 def test_ids_equal_those_of_the_tokenizers_library(texts):
-    texts = texts + ["<|endoftext|>" + texts[0], " ".join(texts)]
+    texts = texts + ["<|endoftext|>" + texts[0], "<|endoftext|>".join([*texts, "a", " b"]), " ".join(texts)]
     encode = packing.encoder(packing.vocabulary_path()).encode
     assert [np.frombuffer(encode(t), "<u4").tolist() + [2] for t in texts] == reference_ids(texts)
 
