@@ -26,8 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RECORD_END = "\r\n\r\n"
-#: what a browser does not show; an unclosed element reaches the end
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)")
+#: what a browser does not show; an unclosed element reaches the end.  A head
+#: holds nothing but these and empty elements: all else ends it and is shown,
+#: also where its end tag is left out
+HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|noframes|title)\b.*?(?:</\1\s*>|\Z)")
 TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)(?:</title\s*>|\Z)")
 LINK = re.compile(r"""(?is)<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
 BREAK = re.compile(

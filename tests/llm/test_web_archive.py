@@ -61,6 +61,12 @@ def test_written_files_are_read_back_record_by_record(records, tmp_path):
     assert found == {r.record_id: r.block for r in records.collect()}
 
 
+def test_a_head_without_end_tag_hides_no_text():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>"
+    for body in ("<body><p>shown</p>", "<p>shown", "shown", "</head><body>shown</body>"):
+        assert visible_text(head + body) == "shown"
+
+
 def test_broken_pages_take_linear_time(records):
     assert visible_text("<!-- " * 200_000) == ""
     assert visible_text("<a " * 200_000) == ""
