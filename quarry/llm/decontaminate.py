@@ -11,8 +11,8 @@ Items are sent to the tasks in blocks of bounded size, and each block is
 searched for in all documents, so a test collection of any size works.
 
 Defined cases: a null or empty text has no words, an item without words no
-windows; items with equal text are all reported; repeated documents are
-reported once per row; other columns are kept, except those that the result
+windows; items with equal text are all reported, and those without an id
+count for the hits only; repeated documents are reported once per row; other columns are kept, except those that the result
 adds anew; empty tables work.
 """
 
@@ -132,7 +132,7 @@ def _hits(searches: list[WindowSearch], text: pa.Array, earlier: pa.Array) -> pa
             end = len(w) if end < 0 else end
             hits.append({"start": at, "end": end})
             at = inside.find(1, end)
-        rows.append({"n_words": len(w), "hits": hits, "items": sorted(names)})
+        rows.append({"n_words": len(w), "hits": hits, "items": sorted(names - {None})})
     return pa.array(rows, HITS)
 
 
@@ -154,7 +154,7 @@ def benchmark_hits(
     spark = documents.sparkSession
     kind = "struct<n_words:long, hits:array<struct<start:int, end:int>>, items:array<string>>"
     result = documents.drop("n_words", "hits", "items").withColumn("_found", F.lit(None).cast(kind))
-    named = items.select(F.col(item_id).cast("string"), item_text).na.drop()
+    named = items.select(F.col(item_id).cast("string"), item_text).where(F.col(item_text).isNotNull())
     for number, block in enumerate(_item_blocks(named, block_chars)):
         scan = F.arrow_udf(_scanner(spark.sparkContext.broadcast(block), window), kind)
         result = saved(result, "benchmark-hits") if number else result

@@ -23,7 +23,7 @@ def expected(text, items, size=13):
             for j in range(len(w) - n + 1):
                 if w[j : j + n] == v[i : i + n]:
                     hit.update(range(j, j + n))
-                    names.add(str(name))
+                    names.update([] if name is None else [str(name)])
     return len(w), len(hit), sorted(names)
 
 
@@ -42,10 +42,9 @@ def made_up_tables():
 
 def test_hits_equal_a_plain_search_whatever_the_block_size(spark):
     docs, items = made_up_tables()
-    named = [(i, t) for i, t in items if i is not None]
     df = spark.createDataFrame([(i, t, "kept") for i, t in docs], "doc_id long, text string, hits string")
     tests = spark.createDataFrame(items, "item_id long, text string")
-    want = sorted([(i, *expected(t, named)) for i, t in docs], key=str)
+    want = sorted([(i, *expected(t, items)) for i, t in docs], key=str)
     for limit in (1 << 20, 120):
         found = benchmark_hits(df, tests, block_chars=limit)
         got = found.select("doc_id", "n_words", hit_words(), "items").collect()
