@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.hashing import mix, range_hashes, text_bytes, word_ranges
@@ -127,19 +127,37 @@ class QualityModel(NamedTuple):
 
 
 def fit(
-    documents: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 2000, max_chars: int = 200_000
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    max_rows: int = 2000,
+    max_chars: int = 200_000,
+    max_total: int = 32_000_000,
 ) -> QualityModel:
     """Train on ``labels`` (doc_id and ``label``, 0 or 1) joined to
     ``documents``.  At most ``max_rows`` labelled documents are used, drawn by
-    a hash of their id, and none with over ``max_chars`` characters: that
-    bounds the memory of training, whatever the size of the corpus."""
+    a hash of their id, none with over ``max_chars`` characters, and
+    ``max_total`` characters in all: that bounds the memory of training,
+    whatever the size of the corpus.  One task trains; the driver gets the
+    model only."""
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
-    sample = texts.join(known, "doc_id").orderBy("doc_id", "text").limit(max_rows).toArrow()
-    if not len(sample):
+    sample = texts.join(known, "doc_id").orderBy("doc_id", "text").limit(max_rows)
+    so_far = F.sum(F.length("text")).over(Window.orderBy("doc_id", "text").rowsBetween(Window.unboundedPreceding, 0))
+    sample = sample.select("text", "label", so_far.alias("total")).where(F.col("total") <= max_total)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if sum(map(len, rows)):
+            found = pa.Table.from_batches(rows)
+            weights, bias = train(found["text"].combine_chunks(), found["label"].to_numpy())
+            yield pa.record_batch([pa.array([weights.tobytes()]), pa.array([bias])], ["weights", "bias"])
+
+    model = sample.select("text", "label").coalesce(1).mapInArrow(learn, "weights binary, bias double").first()
+    if model is None:
         return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0)
-    return QualityModel(*train(sample["text"].combine_chunks(), sample["label"].to_numpy()))
+    return QualityModel(np.frombuffer(model["weights"], np.float32), model["bias"])
 
 
 def with_quality_score(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
