@@ -87,3 +87,50 @@ def running_total(
         .withColumn(name, F.col("_within") + F.col("_offset"))
         .drop("_block", "_within", "_offset")
     )
+
+
+def open_spans(events: DataFrame, key: str, time: str, opens: Column, block: Column) -> DataFrame:
+    """The spans during which each ``key`` was open, from events that open it
+    (``opens`` is true) or close it (false).
+
+    Events follow each other by ``time``, at one instant opens first.  A span
+    runs from the first open after a close to the next close; other events
+    change nothing, and a span that no close ends has a NULL end.  Events
+    without a time or with a NULL ``opens`` are left out.
+
+    Each ``block`` (a coarser time, such as the day) of a key is worked on by
+    itself, so a key with very many events is spread over tasks.  What a block
+    must know of the others is the last event before it and the first close
+    after it, which come from one small row per block.
+
+    Output columns: key, opened_at, closed_at.
+    """
+    e = events.select(key, F.col(time).alias("at"), opens.alias("opens"), block.alias("block"))
+    e = e.where(F.col("at").isNotNull() & F.col("opens").isNotNull())
+    close = F.when(~F.col("opens"), F.col("at"))
+    blocks = e.groupBy(key, "block").agg(
+        F.max_by("opens", F.struct("at", ~F.col("opens"))).alias("last"), F.min(close).alias("first_close")
+    )
+    # what follows is read in reverse order, as frames up to the end are slow
+    by_block = Window.partitionBy(key).orderBy("block")
+    later_blocks = Window.partitionBy(key).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        F.col(key).alias("_key"),
+        F.col("block").alias("_block"),
+        F.lag("last", 1, False).over(by_block).alias("open_before"),
+        F.min("first_close").over(later_blocks).alias("close_after"),
+    )
+    inside = Window.partitionBy(key, "block").orderBy("at", F.desc("opens"))
+    later = Window.partitionBy(key, "block").orderBy(F.desc("at"), "opens").rowsBetween(Window.unboundedPreceding, -1)
+    e = e.select(
+        key,
+        "block",
+        "at",
+        "opens",
+        F.lag("opens").over(inside).alias("before"),
+        F.min(close).over(later).alias("closed"),
+    ).where("opens and not coalesce(before, false)")
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.col("block") == F.col("_block"))
+    return e.join(blocks, same).where(~F.coalesce("before", "open_before")).select(
+        key, F.col("at").alias("opened_at"), F.coalesce("closed", "close_after").alias("closed_at")
+    )

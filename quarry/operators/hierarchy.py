@@ -4,17 +4,19 @@ Manager pairs and reporting lines are one self join.  Chains to the top are
 walked by pointer doubling: each round joins the table with itself and every
 row jumps to its pointer's pointer, so a hierarchy of depth d needs about
 log2(d) rounds of distributed joins, never a driver-side loop over rows.
+Sums over whole subtrees climb the same way.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import full_name
-from quarry.sources.scratch import work_root
+from quarry.sources.scratch import saved, work_root
 
 
 def manager_pairs(
@@ -89,10 +91,9 @@ def _double(links: DataFrame) -> DataFrame:
     return state
 
 
-def _cycle_lengths(cycle_links: DataFrame) -> DataFrame:
-    """(id, c): the length of the cycle each cycle row lies on, from
-    (id, pid) rows that all lie on cycles.  Each cycle is labelled by its
-    smallest id through min-doubling, then its rows are counted."""
+def _cycle_labels(cycle_links: DataFrame) -> DataFrame:
+    """(id, m): the smallest id of the cycle each cycle row lies on, from
+    (id, pid) rows that all lie on cycles, found by min-doubling."""
     lab = cycle_links.select(
         "id", F.col("pid").alias("jump"), F.least("id", "pid").alias("m")
     ).checkpoint(eager=True)
@@ -107,10 +108,25 @@ def _cycle_lengths(cycle_links: DataFrame) -> DataFrame:
             )
             .checkpoint(eager=True)
         )
+    return lab.select("id", "m")
+
+
+def _cycle_lengths(cycle_links: DataFrame) -> DataFrame:
+    """(id, c): the length of the cycle each cycle row lies on."""
+    lab = _cycle_labels(cycle_links)
     sizes = lab.groupBy("m").agg(F.count(F.lit(1)).alias("c"))
     return lab.join(sizes, "m").select("id", "c")
 
 
+def _links(df: DataFrame, key: str, parent: str) -> DataFrame:
+    """(id, pid, root): each row's known parent, and whether it names none."""
+    nodes = df.select(F.col(key).alias("id"), F.col(parent).alias("raw_parent"))
+    ids = nodes.select(F.col("id").alias("pid"))
+    return nodes.join(ids, F.col("raw_parent") == F.col("pid"), "left").select(
+        "id", "pid", F.col("raw_parent").isNull().alias("root")
+    )
+
+
 def chains_to_top(df: DataFrame, key: str, parent: str) -> DataFrame:
     """Walk every row's chain of parents to the top.
 
@@ -123,11 +139,7 @@ def chains_to_top(df: DataFrame, key: str, parent: str) -> DataFrame:
     """
     spark = df.sparkSession
     work_root(spark)  # make sure a checkpoint folder exists for lineage cuts
-    nodes = df.select(F.col(key).alias("id"), F.col(parent).alias("raw_parent"))
-    ids = nodes.select(F.col("id").alias("pid"))
-    links = nodes.join(ids, F.col("raw_parent") == F.col("pid"), "left").select(
-        "id", "pid", F.col("raw_parent").isNull().alias("root")
-    )
+    links = _links(df, key, parent)
     state = _double(links)
     finished = state.where(F.col("anc").isNull()).select(
         F.col("id").alias(key),
@@ -161,3 +173,43 @@ def chains_to_top(df: DataFrame, key: str, parent: str) -> DataFrame:
         F.lit(False).alias("reaches_root"),
     )
     return finished.unionByName(looped)
+
+
+def subtree_sums(df: DataFrame, key: str, parent: str, values: Sequence[str]) -> DataFrame:
+    """Each row's ``key`` with every column of ``values`` summed over the row
+    and all rows below it, at any depth.
+
+    Rows whose parents form a cycle are all below each other, so they share
+    one sum, in which each counts once.  In round k a row knows the sum over
+    fewer than 2**k levels and hands it to the row 2**k levels up, so no pairs
+    of ancestor and descendant are ever built, and rows under one parent are
+    added up before they are moved.  NULLs count as 0.
+    """
+    work_root(df.sparkSession)  # make sure a checkpoint folder exists for lineage cuts
+    links = _links(df, key, parent).select("id", "pid", F.lit(False).alias("root"))
+    stuck = _double(links).where(F.col("anc").isNotNull())
+    on_cycle = stuck.select(F.col("anc").alias("id")).distinct()
+    cycles = _cycle_labels(on_cycle.join(links, "id").select("id", "pid"))
+
+    # a cycle becomes one node without a parent, named after its smallest id
+    types = {v: df.schema[v].dataType for v in values}
+    own = [F.coalesce(v, F.lit(0)).cast(types[v]).alias(v) for v in values]
+    nodes = df.select(F.col(key).alias("id"), *own).join(links.select("id", "pid"), "id")
+    nodes = nodes.join(cycles, "id", "left").join(cycles.toDF("pid", "pm"), "pid", "left")
+    above = F.when(F.col("m").isNull(), F.coalesce("pm", "pid"))
+    nodes = saved(nodes.select("id", F.coalesce("m", "id").alias("node"), above.alias("anc"), *values), "tree-nodes")
+
+    total = [F.sum(v).cast(types[v]).alias(v) for v in values]
+    # stored, as a checkpoint keeps what is known of its columns, which doubles each round
+    state = saved(nodes.groupBy("node").agg(F.max("anc").alias("anc"), *total), "tree-sums")
+    while not state.where(F.col("anc").isNotNull()).isEmpty():
+        handed = state.where(F.col("anc").isNotNull()).groupBy("anc").agg(*total)
+        handed = handed.select(F.col("anc").alias("node"), *[F.col(v).alias(f"_{v}") for v in values])
+        jumps = state.select(F.col("node").alias("anc"), F.col("anc").alias("_next"))
+        state = state.join(handed, "node", "left").join(jumps, "anc", "left").select(
+            "node",
+            F.col("_next").alias("anc"),
+            *[(F.col(v) + F.coalesce(f"_{v}", F.lit(0))).cast(types[v]).alias(v) for v in values],
+        )
+        state = saved(state, "tree-sums")
+    return nodes.select(F.col("id").alias(key), "node").join(state, "node").select(key, *values)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from quarry.functions.columns import strip_blanks, utc_day
-from quarry.operators.events import running_total, timeline, tumbling_counts, window_columns, window_totals
+from quarry.operators.events import open_spans, running_total, timeline, tumbling_counts, window_columns, window_totals
 from quarry.operators.relational import sketch_distinct_count, top_k
 from quarry.sources.catalog import replace_table
 from quarry.sources.files import file_inventory, parse_json_lines, scan_json_permissive, scan_text
@@ -171,6 +171,38 @@ FROM action_events GROUP BY device_id ORDER BY rows DESC, device_id LIMIT 20
 """
 
 
+def door_open_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans during which each door stood open, with their length in
+    seconds (case and blanks of an action ignored).  A door still open has a
+    span without an end.  The busy door's days are worked on in parallel."""
+    e = _events(spark, data_dir, "device_id", "time", "action")
+    kind = F.lower(strip_blanks("action"))
+    opens = F.when(kind == "open", True).when(kind == "close", False)
+    spans = open_spans(e, "device_id", "time", opens, utc_day("time"))
+    seconds = (F.unix_micros("closed_at") - F.unix_micros("opened_at")) / F.lit(1e6)
+    return spans.withColumn("open_seconds", seconds)
+
+
+DOOR_OPEN_SPANS_SQL = """
+WITH e AS (
+  SELECT device_id, time, lower(trim(action)) = 'open' AS opens
+  FROM action_events WHERE time IS NOT NULL AND lower(trim(action)) IN ('open', 'close')
+),
+turns AS (
+  SELECT * FROM (
+    SELECT *, lag(opens, 1, false) OVER (PARTITION BY device_id ORDER BY time, NOT opens) AS before FROM e
+  ) WHERE opens <> before
+),
+spans AS (
+  SELECT device_id, time AS opened_at, opens,
+         lead(time) OVER (PARTITION BY device_id ORDER BY time, NOT opens) AS closed_at
+  FROM turns
+)
+SELECT device_id, opened_at, closed_at, (epoch_us(closed_at) - epoch_us(opened_at)) / 1e6 AS open_seconds
+FROM spans WHERE opens
+"""
+
+
 # ---------------------------------------------------------------- files and streams
 
 def load_action_json(

@@ -181,8 +181,10 @@ def stream_hourly_readings(
 
 
 def iot_reading_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``stream_hourly_readings`` into a new table."""
-    return stream_hourly_readings(spark, data_dir, fresh_dir(spark, "iot-hourly"), fresh_dir(spark, "iot-hourly-ckpt"))
+    """``stream_hourly_readings`` into a new table, which can be queried under
+    the name ``iot_hourly_readings``."""
+    out, ckpt = fresh_dir(spark, "iot-hourly"), fresh_dir(spark, "iot-hourly-ckpt")
+    return stream_hourly_readings(spark, data_dir, out, ckpt, "iot_hourly_readings")
 
 
 IOT_READING_HOURLY_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import full_name
-from quarry.operators.hierarchy import chains_to_top, manager_pairs, reporting_lines
+from quarry.operators.hierarchy import chains_to_top, manager_pairs, reporting_lines, subtree_sums
 from quarry.operators.relational import child_counts, left_join_split, ordered_concat
 from quarry.sources.tables import read_table
 
@@ -456,6 +456,54 @@ FROM last l JOIN staff t ON t.employee_id = l.top_id
 """
 
 
+def manager_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee the revenue from the customers it supports, and that of its
+    whole team: itself and everyone below it.
+
+    Invoices are summed per customer and customers per employee before the
+    sums climb the management tree; a repeated invoice counts once.
+    """
+    money = "decimal(20,2)"
+    invoices = read_table(spark, data_dir, "invoices", "invoice_id", "customer_id", "total").dropDuplicates(["invoice_id"])
+    spent = invoices.groupBy("customer_id").agg(F.sum("total").alias("spent"))
+    customers = read_table(spark, data_dir, "store_customers", "customer_id", "support_rep_id")
+    own = customers.where(F.col("support_rep_id").isNotNull()).join(spent, "customer_id", "left").groupBy("support_rep_id").agg(
+        F.count(F.lit(1)).alias("team_customers"), F.coalesce(F.sum("spent"), F.lit(0)).cast(money).alias("own_revenue")
+    )
+    staff = read_table(spark, data_dir, "staff", "employee_id", "reports_to")
+    staff = staff.join(own.withColumnRenamed("support_rep_id", "employee_id"), "employee_id", "left").select(
+        "employee_id",
+        "reports_to",
+        F.lit(1).cast("bigint").alias("team_size"),
+        F.coalesce("team_customers", F.lit(0)).alias("team_customers"),
+        F.coalesce("own_revenue", F.lit(0)).cast(money).alias("own_revenue"),
+    )
+    members = staff.withColumn("team_revenue", F.col("own_revenue"))
+    teams = subtree_sums(members, "employee_id", "reports_to", ["team_size", "team_customers", "team_revenue"])
+    return teams.join(staff.select("employee_id", "own_revenue"), "employee_id").select(
+        "employee_id", "team_size", "team_customers", "own_revenue", "team_revenue"
+    )
+
+
+MANAGER_REVENUE_ROLLUP_SQL = """
+WITH RECURSIVE team(boss, member) AS (
+  SELECT employee_id, employee_id FROM staff
+  UNION
+  SELECT t.boss, s.employee_id FROM team t JOIN staff s ON s.reports_to = t.member
+),
+spent AS (SELECT customer_id, sum(total) AS spent FROM (SELECT DISTINCT ON (invoice_id) * FROM invoices) GROUP BY 1),
+own AS (
+  SELECT s.employee_id, count(c.customer_id) AS customers, coalesce(sum(p.spent), 0) AS revenue
+  FROM staff s LEFT JOIN store_customers c ON c.support_rep_id = s.employee_id
+  LEFT JOIN spent p ON p.customer_id = c.customer_id GROUP BY 1
+)
+SELECT t.boss AS employee_id, count(*) AS team_size, CAST(sum(m.customers) AS BIGINT) AS team_customers,
+       any_value(b.revenue) AS own_revenue, sum(m.revenue) AS team_revenue
+FROM team t JOIN own m ON m.employee_id = t.member JOIN own b ON b.employee_id = t.boss
+GROUP BY 1
+"""
+
+
 def track_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks and playing time per album and unit price."""
     t = read_table(spark, data_dir, "tracks", "album_id", "unit_price", "milliseconds")

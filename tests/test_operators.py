@@ -2,13 +2,15 @@
 ties and other awkward rows."""
 
 import math
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import device_kind, full_name, keyed_uniform, time_label, utc_day
-from quarry.operators.events import running_total, timeline, tumbling_counts, window_totals
-from quarry.operators.hierarchy import chains_to_top, manager_pairs, reporting_lines
+from quarry.operators.events import open_spans, running_total, timeline, tumbling_counts, window_totals
+from quarry.operators.hierarchy import chains_to_top, manager_pairs, reporting_lines, subtree_sums
 from quarry.operators.relational import (
     child_counts,
     exact_distinct_count,
@@ -288,3 +290,37 @@ def test_unkeyed_sampling_and_splits(spark):
     assert a.isdisjoint(b) and len(a) + len(b) == 20000
     keyed = sample_rows(df.withColumnRenamed("id", "k"), 0.3, seed=7, key="k")
     assert keyed.count() == keyed_sample(df.withColumnRenamed("id", "k"), "k", 0.3, 7).count()
+
+def test_subtree_sums_on_a_long_chain_cycles_and_a_wide_tree(spark):
+    rng = random.Random(4)
+    parents = {i: i - 1 for i in range(1, 70)} | {0: None}  # a chain
+    parents |= {100: 102, 101: 100, 102: 101, 103: 101, 104: 103}  # a cycle of three with a tail
+    parents |= {200: 200, 201: 200, 300: 999}  # a row above itself, an unknown parent
+    parents |= {i: rng.choice([400, *range(400, i)]) if i > 400 else None for i in range(400, 500)}
+    value = {i: rng.randint(0, 9) for i in parents}
+    below = {i: set() for i in parents}
+    for i in parents:
+        at = i
+        while at in parents and i not in below[at]:
+            below[at].add(i)
+            at = parents[at]
+    rows = [(i, p, value[i], Decimal(value[i]) / 4) for i, p in parents.items()]
+    df = spark.createDataFrame(rows, "id long, above long, n long, money decimal(20,2)")
+    got = {r.id: (r.n, r.money) for r in subtree_sums(df, "id", "above", ["n", "money"]).collect()}
+    assert got == {i: (s := sum(value[j] for j in below[i]), Decimal(s) / 4) for i in parents}
+
+
+def test_open_spans_follow_the_events_of_each_door_across_blocks(spark):
+    # door, minute, opens
+    events = [
+        (1, 5, True), (1, 6, True), (1, 9, False), (1, 9, False),  # repeats change nothing
+        (1, 25, False), (1, 27, True), (1, 55, False),  # open over several blocks
+        (1, 60, False), (1, 60, True), (1, 61, True),  # at one instant opens come first
+        (2, 1, False), (2, 31, True),  # closed first, never closed again
+        (3, 4, None), (3, None, True), (None, 12, True), (None, 33, False),
+    ]
+    df = spark.createDataFrame(events, "door int, minute int, opens boolean").withColumn("at", F.timestamp_seconds(F.col("minute") * 60))
+    spans = open_spans(df, "door", "at", F.col("opens"), F.floor(F.col("minute") / 10))
+    minute = lambda c: (F.unix_seconds(c) / 60).cast("int")
+    got = [tuple(r) for r in spans.select("door", minute("opened_at"), minute("closed_at")).collect()]
+    assert sorted(got, key=str) == sorted([(1, 5, 9), (1, 27, 55), (1, 60, 60), (1, 61, None), (2, 31, None), (None, 12, 33)], key=str)
