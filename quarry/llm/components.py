@@ -11,14 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.sources.scratch import fresh_dir
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to a new folder on shared storage and read again."""
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from quarry.sources.scratch import saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
