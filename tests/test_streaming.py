@@ -7,7 +7,7 @@ import time
 from pyspark.sql import functions as F
 
 from quarry.operators.events import timeline, tumbling_counts, window_totals
-from quarry.plans.ads import ingest_impressions, join_ad_streams, match_within_minute
+from quarry.plans.ads import ingest_impressions, join_ad_streams, match_within_minute, stream_campaign_ctr
 from quarry.plans.doors import (
     action_counts_watermarked,
     action_events_archive,
@@ -293,3 +293,27 @@ def test_hourly_readings_restart_and_can_be_read_by_name(spark, scratch):
             assert [(r.kind, r.reports) for r in table.collect()] == [("sensor-pad", n)]
             assert spark.table("hourly_readings").collect() == table.collect()
     spark.sql("DROP VIEW hourly_readings")
+
+
+def test_campaign_rates_count_each_delivery_once_across_restarts(spark, scratch):
+    """Made-up ads, delivered in two files each."""
+    when = lambda minute, second=0: f"2026-01-01 10:{minute:02d}:{second:02d}"
+
+    def deliver(table, schema, rows):
+        df = spark.createDataFrame(rows, schema.replace("timestamp", "string"))
+        df = df.select(*[F.col(f.split()[0]).cast(f.split()[1]) for f in schema.split(", ")])
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/{table}.parquet")
+
+    imps, clicks = "ad_id long, campaign_id long, impression_time timestamp", "ad_id long, click_time timestamp"
+    deliver("ad_impressions", imps, [(1, 7, when(0)), (1, 7, when(0)), (2, 7, when(1)), (3, 8, when(2))])
+    deliver("ad_clicks", clicks, [(1, when(0, 5)), (1, when(0, 9)), (2, when(2, 1)), (9, when(2))])
+    run = lambda: stream_campaign_ctr(spark, scratch, f"{scratch}/table", f"{scratch}/ckpt", "made_up_ctr")
+    got = lambda df: sorted(tuple(r) for r in df.collect())
+    assert got(run()) == [(7, 2, 1, 0.5), (8, 1, 0, 0.0)]
+    assert got(run()) == [(7, 2, 1, 0.5), (8, 1, 0, 0.0)]
+    # a late copy, a click on an earlier ad still in state, and a new ad
+    deliver("ad_impressions", imps, [(1, 7, when(0)), (4, 8, when(3))])
+    deliver("ad_clicks", clicks, [(3, when(2, 30)), (4, when(4))])
+    assert got(run()) == [(7, 2, 1, 0.5), (8, 2, 2, 1.0)]
+    assert got(spark.table("made_up_ctr")) == [(7, 2, 1, 0.5), (8, 2, 2, 1.0)]
+    spark.sql("DROP VIEW made_up_ctr")
