@@ -11,7 +11,7 @@ shuffle, so that door never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -22,7 +22,7 @@ from quarry.sources.catalog import replace_table
 from quarry.sources.files import file_inventory, parse_json_lines, scan_json_permissive, scan_text
 from quarry.sources.tables import read_table
 from quarry.streaming.sessions import stream_session
-from quarry.streaming.sinks import drain_append, drain_complete, read_sink, read_versioned
+from quarry.streaming.sinks import drain_append, drain_changes, drain_complete, read_changes, read_sink, read_versioned
 
 # Declared schema of delivered door-action JSON lines.
 ACTION_SCHEMA = StructType(
@@ -260,6 +260,64 @@ def action_hourly_counts_stream(
     return read_versioned(spark, table_dir, counts.schema)
 
 
+CURRENT_HOURLY_COUNTS = """
+SELECT action, window_start, window_start + INTERVAL 1 hour AS window_end, max_by(count, batch) AS count
+FROM {changes} WHERE window_start IS NOT NULL GROUP BY action, window_start
+"""
+HOURLY_CHANGES = "action string, window_start timestamp, count long, day date"
+
+
+def update_hourly_counts(
+    spark: SparkSession, source: str, table_dir: str, checkpoint: str, name: str | None = None
+) -> DataFrame:
+    """Hourly action counts from a folder of JSON files, of which each batch
+    (one file) writes only the windows that it changed.
+
+    There is no watermark, so late rows always count.  Restarting with the same
+    table and checkpoint counts new files only.  Returns the current counts,
+    which can be queried as ``name`` too."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("time") / 3600) * 3600)
+    events = stream_action_files(spark, source)
+    # rows without a time have no window, but tell that there was a delivery
+    counts = events.groupBy("action", hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("count"), F.max(utc_day("arrived_at")).alias("day")
+    )
+    drain_changes(counts, lambda batch: batch, table_dir, checkpoint, mode="update")
+    return read_changes(spark, table_dir, HOURLY_CHANGES, CURRENT_HOURLY_COUNTS, name)
+
+
+def totals_per_delivery(spark: SparkSession, table_dir: str) -> DataFrame:
+    """From the table of ``update_hourly_counts``, how each action's total stood
+    after every delivery day, and how many of its windows the day changed."""
+    changes = read_changes(spark, table_dir, HOURLY_CHANGES, "SELECT * FROM {changes} changes")
+    days = changes.select(F.sort_array(F.collect_set("day"))).scalar()
+    window = Window.partitionBy("action", "window_start").orderBy("batch")
+    gains = changes.where("window_start is not null").withColumn("gain", F.col("count") - F.lag("count", 1, 0).over(window))
+    daily = gains.groupBy("action", "day").agg(
+        F.sum("gain").alias("gain"), F.count_distinct("window_start").alias("changed_windows")
+    )
+    # an action has a row for every delivery day from its first one on
+    since = daily.groupBy("action").agg(F.min("day").alias("first"), days.alias("days"))
+    since = since.select(F.col("action").alias("_action"), F.explode(F.filter("days", lambda d: d >= F.col("first"))).alias("delivery_day"))
+    same = F.col("_action").eqNullSafe(F.col("action")) & (F.col("delivery_day") == F.col("day"))
+    so_far = Window.partitionBy("_action").orderBy("delivery_day")
+    return since.join(daily, same, "left").select(
+        "delivery_day",
+        F.col("_action").alias("action"),
+        F.sum("gain").over(so_far).alias("total_count"),
+        F.coalesce("changed_windows", F.lit(0)).alias("changed_windows"),
+    )
+
+
+TOTALS_PER_DELIVERY_SQL = """
+WITH e AS (SELECT *, CAST(timezone('UTC', arrived_at) AS DATE) AS day FROM action_events),
+days AS (SELECT DISTINCT day FROM e)
+SELECT d.day AS delivery_day, e.action, count(*) AS total_count,
+       count(DISTINCT time_bucket(INTERVAL 1 hour, timezone('UTC', e.time))) FILTER (WHERE e.day = d.day) AS changed_windows
+FROM days d JOIN e ON e.day <= d.day WHERE e.time IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def action_events_archive(
     spark: SparkSession, source: str, table_dir: str, checkpoint: str, files_per_trigger: int = 1, name: str | None = None
 ) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import device_kind, strip_blanks
+from quarry.operators.classification import classify, fit_class_forest, match_rate
 from quarry.operators.events import window_columns
-from quarry.operators.relational import exact_distinct_count, latest_per_key, sketch_distinct_count, top_k
+from quarry.operators.regression import FEATURES, assemble_features
+from quarry.operators.relational import exact_distinct_count, keyed_split, latest_per_key, sketch_distinct_count, top_k
 from quarry.operators.stats import chi_square_independence, pairwise_correlation
 from quarry.sources.catalog import replace_table
 from quarry.sources.files import scan_json_inferred
-from quarry.sources.scratch import fresh_dir
+from quarry.sources.scratch import fresh_dir, saved
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming.sessions import stream_session
 from quarry.streaming.sinks import drain_complete, read_versioned
@@ -142,6 +144,25 @@ FROM ({IOT_LATEST_DEVICE_REPORTS_SQL}) GROUP BY 1
 """
 
 
+def iot_lcd_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Predict each device's display colour from its latest readings, with a
+    random forest that learns from about 70% of the devices."""
+    latest = iot_latest_device_reports(spark, data_dir).where("lcd is not null and temp is not null")
+    rows = keyed_split(latest.select("device_id", "lcd", *READINGS), "device_id", 0.7, seed)
+    rows = assemble_features(saved(rows, "lcd-readings"), READINGS)
+    train = rows.where("split = 'train'")
+    if train.isEmpty():
+        return rows.select("device_id", "split", "lcd", F.lit(None).cast("string").alias("predicted_lcd"), F.lit(0).alias("equal"))
+    scored = classify(*fit_class_forest(train.select("lcd", FEATURES), "lcd"), rows, "lcd", "predicted_lcd")
+    return scored.select("device_id", "split", "lcd", "predicted_lcd", "equal")
+
+
+def iot_lcd_match_rate(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """How often ``iot_lcd_classifier`` is right on held-out devices, beside the
+    share of the commonest colour."""
+    return match_rate(iot_lcd_classifier(spark, data_dir, seed).where("split = 'test'"), "lcd")
+
+
 def iot_distinct_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices per (country, kind) from theta
     sketches; small groups are counted exactly by the sketch."""

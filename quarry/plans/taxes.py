@@ -23,7 +23,7 @@ from quarry.operators.regression import (
 )
 from quarry.operators.relational import keyed_split, top_k
 from quarry.operators.stats import describe_columns, parse_report
-from quarry.sources.catalog import replace_table
+from quarry.sources.catalog import replace_table, sql_over_views
 from quarry.sources.files import scan_csv_inferred, scan_csv_text
 from quarry.sources.scratch import fresh_dir
 from quarry.sources.tables import read_table
@@ -213,6 +213,46 @@ SELECT CAST(count(*) AS DOUBLE) AS count, area AS zip FROM (
 """
 
 
+STATE_AREA_INCOME = """
+SELECT income.*, sites.zip IS NOT NULL AS served
+FROM (SELECT state, zipcode, sum(total_income_amount) AS income FROM {taxes}
+      WHERE zipcode IS NOT NULL AND zipcode NOT IN (0, 9999) GROUP BY state, zipcode) income
+LEFT JOIN {sites} sites ON sites.zip = income.zipcode
+"""
+
+STATE_MARKET_GAP = """
+SELECT state, count(*) AS areas, count_if(NOT served) AS unserved_areas,
+       coalesce(sum(income), 0) AS total_income, coalesce(sum(income) FILTER (WHERE NOT served), 0) AS unserved_income,
+       unserved_income / nullif(total_income, 0) AS unserved_share
+FROM state_area_income GROUP BY state
+"""
+
+
+def state_market_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state, how many postal areas and how much of the declared income
+    have no farmers' market.
+
+    Two SQL statements: the income of each state's areas gets the name
+    ``state_area_income`` in this session, and the report is a query on it."""
+    areas = sql_over_views(
+        spark, STATE_AREA_INCOME, taxes=cleaned_taxes(spark, data_dir), sites=market_sites_per_area(spark, data_dir)
+    )
+    areas.createOrReplaceTempView("state_area_income")
+    return spark.sql(STATE_MARKET_GAP)
+
+
+STATE_MARKET_GAP_SQL = f"""
+WITH t AS (
+  SELECT state, zipcode, total_income_amount AS income, zipcode IN (SELECT zip FROM ({MARKET_SITES_PER_AREA_SQL})) AS served
+  FROM ({TAX_RETURNS_CLEAN_SQL}) WHERE zipcode IS NOT NULL AND zipcode NOT IN (0, 9999)
+)
+SELECT state, count(DISTINCT zipcode) AS areas, count(DISTINCT zipcode) FILTER (WHERE NOT served) AS unserved_areas,
+       coalesce(sum(income), 0) AS total_income, coalesce(sum(income) FILTER (WHERE NOT served), 0) AS unserved_income,
+       coalesce(sum(income) FILTER (WHERE NOT served), 0) / nullif(coalesce(sum(income), 0), 0) AS unserved_share
+FROM t GROUP BY state
+"""
+
+
 def load_markets_inferred(spark: SparkSession, csv_path: str) -> DataFrame:
     """The market CSV with column types inferred from its values."""
     return scan_csv_inferred(spark, csv_path)

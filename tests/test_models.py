@@ -1,10 +1,10 @@
-"""Regression operators recover planted signals; metrics match a direct
-computation."""
+"""Models recover planted signals; metrics match a direct computation."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.classification import classify, fit_class_forest, match_rate
 from quarry.operators.regression import (
     assemble_features,
     fit_least_squares,
@@ -12,6 +12,7 @@ from quarry.operators.regression import (
     score_rows,
     tune_forest,
 )
+from quarry.plans.iot import iot_lcd_classifier, iot_lcd_match_rate
 
 
 def _planted(spark, n=400, noise=0.0, seed=1):
@@ -77,3 +78,23 @@ def test_tuned_forest_beats_the_mean(spark):
     model_mse = np.mean((pred.y - pred.raw_prediction) ** 2)
     mean_mse = np.mean((pred.y - train.toPandas().y.mean()) ** 2)
     assert model_mse < 0.5 * mean_mse
+
+
+def test_class_forest_learns_planted_classes(spark):
+    colour = F.when(F.col("a") > 5, "red").when(F.col("b") > 0, "green").otherwise("blue")
+    df = assemble_features(_planted(spark).withColumn("colour", colour), ["a", "b"])
+    model, classes = fit_class_forest(df.where("id < 300"), "colour")
+    assert classes[0] == "red" and set(classes) == {"red", "green", "blue"}
+    scored = classify(model, classes, df.where("id >= 300").withColumn("colour", F.when(F.col("id") == 300, "unseen").otherwise(colour)), "colour", "guess")
+    rate = match_rate(scored, "colour").first()
+    right = [r.guess == r.colour for r in scored.collect()]
+    assert rate.rows == 100 and rate.exact_match_rate == pytest.approx(np.mean(right)) and rate.exact_match_rate > 0.9
+
+
+def test_display_colours_are_predicted_better_than_by_the_commonest(spark, data_root):
+    rows = iot_lcd_classifier(spark, f"{data_root}/sf0.01").collect()
+    known = {r.lcd for r in rows if r.split == "train"}
+    assert all(r.predicted_lcd in known and r.equal == (r.lcd == r.predicted_lcd) for r in rows)
+    assert 0.6 < np.mean([r.split == "train" for r in rows]) < 0.8
+    rate = iot_lcd_match_rate(spark, f"{data_root}/sf0.01").first()
+    assert rate.exact_match_rate >= rate.commonest_share + 0.1
