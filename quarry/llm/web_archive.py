@@ -4,7 +4,9 @@ Every response record gives two new ones.  The metadata record lists what
 the server said and what the page holds; the conversion record has the
 visible text.  Both name the response they come from, its address, date and
 payload digest, and carry a digest of their own content.  Record ids follow
-from the source, so a repeated run writes the same records.
+from the source, so a repeated run writes the same records.  Bodies sent in
+chunks or compressed (gzip, deflate) are read; images and other files that are
+not texts have a metadata record only.
 
 Defined cases: records of other types are left out; a null block is empty;
 a response without an id is not referred to, and its records' ids follow
@@ -20,20 +22,27 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RECORD_END = "\r\n\r\n"
+#: content types that hold a text; none given counts as one
+TEXTS = re.compile(r"(?i)\s*(?:\Z|;|text/|application/(?:[\w.-]+\+)?(?:xml|json|javascript)\b|application/xhtml)")
+#: where a tag's name ends: <title> is a title, <title-card> is not
+NAMED = r"(?=[\s/>]|\Z)"
 #: what a browser does not show; an unclosed element reaches the end.  A head
 #: holds nothing but these and empty elements: all else ends it and is shown,
 #: also where its end tag is left out
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|noframes|title)\b.*?(?:</\1\s*>|\Z)")
-TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)(?:</title\s*>|\Z)")
-LINK = re.compile(r"""(?is)<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
+HIDDEN = re.compile(rf"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|noframes|title){NAMED}.*?(?:</\1\s*>|\Z)")
+TITLE = re.compile(rf"(?is)<title{NAMED}[^>]*(?:>|\Z)(.*?)(?:</title\s*>|\Z)")
+#: what matters for links: an opening tag, its end, an address
+LINK_PARTS = re.compile(r"(?i)(<a(?=\s))|>|(?<=[\s\"'/])(href\s*=\s*)")
+VALUE = re.compile(r"""(?s)"([^"]*)"|'([^']*)'|([^\s>"']+)""")
 BREAK = re.compile(
-    r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*(?:>|\Z)"
+    rf"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul){NAMED}[^>]*(?:>|\Z)"
 )
 TAG = re.compile(r"<[a-zA-Z/!?][^>]*(?:>|\Z)")
 
@@ -49,35 +58,81 @@ def visible_text(page: str) -> str:
     return "\n".join(filter(None, lines))
 
 
-def split_response(block: bytes) -> tuple[dict[str, str], bytes]:
-    """The header fields (names in lower case) and the body of an HTTP
-    response; all is body if it does not start with a status line."""
+def outlinks(page: str) -> list[str]:
+    """Where the page's links lead, as written."""
+    found, inside, at = [], False, 0
+    while part := LINK_PARTS.search(page, at):
+        at = part.end()
+        value = VALUE.match(page, at) if inside and part[2] else None
+        if value:
+            found.append(" ".join(html.unescape(value[value.lastindex]).split()))
+            at = value.end()
+        inside = bool(part[1]) or (inside and bool(part[2]) and not value)
+    return found
+
+
+def split_response(block: bytes) -> tuple[list[tuple[str, str]], bytes]:
+    """The header fields (names in lower case, repeated ones too) and the body
+    of an HTTP response; all is body if it does not start with a status line."""
     if not block.startswith(b"HTTP/"):
-        return {}, block
+        return [], block
     head, _, body = block.partition(b"\r\n\r\n")
     lines = head.decode("latin-1").split("\r\n")[1:]
     fields = [line.partition(":") for line in lines if ":" in line]
-    return {name.strip().lower(): value.strip() for name, _, value in fields}, body
+    return [(name.strip().lower(), value.strip()) for name, _, value in fields], body
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """A body sent in chunks; one that is not is left as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9a-fA-F]{1,8})[^\r\n]*\r\n").match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if parts else body
+
+
+def decoded_page(fields: dict[str, str], body: bytes) -> str:
+    """The text of a body as its header fields say it is written.  Where they
+    are wrong, as much is read as can be."""
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
+    packed = fields.get("content-encoding", "").lower()
+    if "gzip" in packed or "deflate" in packed:
+        for window in (47, -15):  # with a gzip or zlib header, or bare
+            try:
+                body = zlib.decompressobj(window).decompress(body)
+                break
+            except zlib.error:
+                continue
+    declared = re.search(r"charset\s*=\s*[\"']?([\w-]+)", fields.get("content-type", ""), re.I)
+    try:
+        return body.decode(declared[1] if declared else "utf-8", "replace")
+    except (LookupError, ValueError):  # unknown, or not for texts of this kind
+        return body.decode("utf-8", "replace")
 
 
 def derive(headers: dict[str, str], block: bytes) -> list[dict]:
-    """The metadata and the conversion record of one response."""
+    """The metadata and, if it is a text, the conversion record of one
+    response."""
     fields, body = split_response(block)
-    declared = re.search(r"charset=\"?([\w-]+)", fields.get("content-type", ""), re.I)
-    try:
-        page = body.decode(declared[1] if declared else "utf-8", "replace")
-    except LookupError:
-        page = body.decode("utf-8", "replace")
+    content = dict(reversed(fields))  # of repeated fields the first one holds
+    written = TEXTS.match(content.get("content-type", ""))
+    page = decoded_page(content, body) if written else ""
     source, payload = headers.get("WARC-Record-ID"), headers.get("WARC-Payload-Digest") or digest(body)
     title = TITLE.search(page)
-    facts = [f"http-{name}: {value}" for name, value in fields.items()]
+    facts = [f"http-{name}: {value}" for name, value in fields]
     facts += [f"title: {' '.join(html.unescape(title[1]).split())}"] if title else []
     facts += [f"source-payload-digest: {payload}"]
-    facts += [f"outlink: {' '.join(html.unescape(m[m.lastindex]).split())}" for m in LINK.finditer(page)]
+    facts += [f"outlink: {link}" for link in outlinks(page)]
     contents = {
         "metadata": ("application/warc-fields", "\r\n".join(facts) + "\r\n"),
         "conversion": ("text/plain; charset=utf-8", visible_text(page)),
     }
+    if not written:
+        del contents["conversion"]
     out = []
     for kind, (content_type, text) in contents.items():
         data = text.encode("utf-8", "replace")

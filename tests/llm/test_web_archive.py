@@ -2,10 +2,12 @@
 
 import glob
 import gzip
+import time
+import zlib
 
 import pytest
 
-from quarry.llm.web_archive import derived_records, digest, visible_text, write_records
+from quarry.llm.web_archive import derive, derived_records, digest, outlinks, visible_text, write_records
 
 PAGE = """<!DOCTYPE html><html><head><title>A &amp; B</title><style>p{x:1}</style></head><body><!-- no --><script>var t="</p>";</script>
 <h1>Häd</h1><p>one <b>t</b>wo &lt;3<br>three<p><a class=x href="/a?b=1&amp;c">link</a> <a href=plain>x</a></body></html>"""
@@ -72,3 +74,49 @@ def test_broken_pages_take_linear_time(records):
     assert visible_text("<a " * 200_000) == ""
     assert visible_text("a < b <3 <script>never closed") == "a < b <3"
     assert derived_records(records.sparkSession.createDataFrame([], "headers map<string,string>, block binary")).collect() == []
+
+
+def derived(body, *fields):
+    """The blocks of the records derived from one made-up response."""
+    head = "\r\n".join(["HTTP/1.1 200 OK", *fields, "", ""])
+    return {dict(r["headers"])["WARC-Type"]: r["block"] for r in derive({}, head.encode() + body)}
+
+
+def test_odd_character_sets_end_no_job():
+    for name in ("undefined", "idna", "hex", "no-such-set", "\"utf-8\"", "punycode", "utf-16"):
+        assert "conversion" in derived("<p>ü".encode(), f"Content-Type: text/html; charset={name}")
+    assert derived(b"<p>\xfc", "Content-Type: text/html; charset=undefined")["conversion"] == "\ufffd"
+
+
+def test_tags_with_longer_names_hide_nothing():
+    assert visible_text("<title-card>a</title-card><style-guide>b</style-guide><br-x>c") == "abc"
+    assert visible_text("<title>gone</title ><p/>kept<STYLE\n>gone</style>") == "kept"
+
+
+def test_packed_and_chunked_bodies_are_read():
+    page = b"<p>hello " * 300
+    text = visible_text(page.decode())
+    chunked = b"".join(b"%x;note=1\r\n%s\r\n" % (len(c), c) for c in (page[:1000], page[1000:])) + b"0\r\n\r\n"
+    bare = zlib.compressobj(wbits=-15)
+    assert derived(chunked, "Transfer-Encoding: chunked")["conversion"] == text
+    assert derived(gzip.compress(page), "Content-Encoding: gzip")["conversion"] == text
+    assert derived(zlib.compress(page), "Content-Encoding: deflate")["conversion"] == text
+    assert derived(bare.compress(page) + bare.flush(), "Content-Encoding: deflate")["conversion"] == text
+    assert derived(page, "Content-Encoding: gzip", "Transfer-Encoding: chunked")["conversion"] == text
+    assert derived(gzip.compress(page)[:-9], "Content-Encoding: gzip")["conversion"][:5] == "hello"
+
+
+def test_only_texts_are_converted_and_all_header_fields_kept():
+    image = derived(b"\x89PNG <title>no</title>", "Content-Type: image/png", "Set-Cookie: a=1", "Set-Cookie: b=2")
+    assert set(image) == {"metadata"} and "title" not in image["metadata"]
+    assert "http-set-cookie: a=1\r\nhttp-set-cookie: b=2\r\n" in image["metadata"]
+    for kind in ("application/xhtml+xml", "application/ld+json", "TEXT/plain", ""):
+        assert "conversion" in derived(b"x", f"Content-Type: {kind}")
+
+
+def test_links_and_titles_of_broken_pages_take_linear_time():
+    assert outlinks("<a data-href=no HREF = 'a b'><a\nhref=c>x</a><a href=\"d>e\"><a name=f>href=g") == ["a b", "c", "d>e"]
+    began = time.process_time()
+    for piece in ("<a ", "<title ", "<a href", "<a href=", "<title>", "</title ", '<a href="', "<a href='\" "):
+        derived((piece * 50_000).encode())
+    assert time.process_time() - began < 20
