@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import full_name
+from quarry.functions.columns import full_name, strip_blanks
 from quarry.operators.hierarchy import chains_to_top, manager_pairs, reporting_lines, subtree_sums
 from quarry.operators.relational import child_counts, left_join_split, ordered_concat
+from quarry.operators.word_search import words_within
+from quarry.sources.catalog import replace_table
 from quarry.sources.tables import read_table
 
 
@@ -236,6 +238,54 @@ CATALOG_SEARCH_SQL = (
 )
 
 
+def misspelt_catalog_search(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = ("dancnig", "forevr", "sumer"), distance: int = 2
+) -> DataFrame:
+    """Tracks with a word that is at most ``distance`` characters away from a
+    search word, with album and artist."""
+    tracks = read_table(spark, data_dir, "tracks", "track_id", "name")
+    words = tracks.select("track_id", F.explode(F.split("name", r"(?U)\s+")).alias("word")).where("word <> ''")
+    found = words.join(words_within(words, terms, distance), "word").groupBy("term", "track_id").agg(F.min("distance").alias("distance"))
+    return found.join(_catalog(spark, data_dir, None), "track_id").select(
+        "term", "track_id", "distance", "track_name", "album_title", "artist_name"
+    )
+
+
+def merged_artists(artists: DataFrame) -> DataFrame:
+    """(artist_id, name, kept_id): of artists with one name, ignoring letter case
+    and extra white space, the smallest id is kept.  Artists without a name
+    keep their own."""
+    key = F.lower(F.regexp_replace(strip_blanks("name"), r"(?U)\s+", " "))
+    named = artists.select("artist_id", "name", F.when(key != "", key).alias("key"))
+    kept = named.where("key is not null").groupBy("key").agg(F.min("artist_id").alias("kept_id"))
+    return named.join(kept, "key", "left").select("artist_id", "name", F.coalesce("kept_id", "artist_id").alias("kept_id"))
+
+
+def artist_duplicates_merge(spark: SparkSession, data_dir: str, table: str = "albums_merged") -> DataFrame:
+    """Per artist the id that it is merged into, with the entries and albums of
+    the merged artist.  The albums are stored as ``table`` under their merged
+    artists."""
+    merged = merged_artists(read_table(spark, data_dir, "artists", "artist_id", "name"))
+    albums = read_table(spark, data_dir, "albums")
+    ids = merged.select("artist_id", "kept_id")
+    moved = albums.join(ids, "artist_id", "left").withColumn("artist_id", F.coalesce("kept_id", "artist_id"))
+    replace_table(moved.select(*albums.columns), table)
+    per_artist = albums.groupBy("artist_id").agg(F.count(F.lit(1)).alias("albums"))
+    totals = ids.join(per_artist, "artist_id", "left").groupBy("kept_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.coalesce(F.sum("albums"), F.lit(0)).alias("albums")
+    )
+    return merged.join(totals, "kept_id").select("artist_id", "name", "kept_id", "entries", "albums")
+
+
+ARTIST_DUPLICATES_MERGE_SQL = r"""
+WITH a AS (SELECT *, nullif(lower(regexp_replace(trim(name), '\s+', ' ', 'g')), '') AS key FROM artists),
+m AS (SELECT artist_id, name, CASE WHEN key IS NULL THEN artist_id ELSE min(artist_id) OVER (PARTITION BY key) END AS kept_id FROM a)
+SELECT m.artist_id, m.name, m.kept_id, (SELECT count(*) FROM m x WHERE x.kept_id = m.kept_id) AS entries,
+       (SELECT count(*) FROM m x JOIN albums b ON b.artist_id = x.artist_id WHERE x.kept_id = m.kept_id) AS albums
+FROM m
+"""
+
+
 def album_track_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks per album with the album title; albums without tracks drop out.
 

@@ -169,6 +169,27 @@ TAX_COLUMN_SUMMARY_SQL = f"WITH t AS ({TAX_RETURNS_CLEAN_SQL}) " + " UNION ALL "
 )
 
 
+def tax_state_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and measure, the total that the file states (its rows for area
+    0) beside the sum over all other rows, and the share that these cover."""
+    stated = F.coalesce(F.col("zipcode") == 0, F.lit(False))
+    measures = CLEAN_NUMERIC[1:]
+    sums = cleaned_taxes(spark, data_dir).groupBy("state").agg(
+        *[F.sum(F.when(test, F.col(m))).cast("double").alias(f"{kind}_{m}") for m in measures for kind, test in (("stated", stated), ("parts", ~stated))]
+    )
+    rows = [F.struct(F.lit(m).alias("measure"), F.col(f"stated_{m}").alias("stated_total"), F.col(f"parts_{m}").alias("parts_total")) for m in measures]
+    return sums.select("state", F.inline(F.array(*rows))).withColumn("covered", F.try_divide("parts_total", "stated_total"))
+
+
+TAX_STATE_TOTAL_CHECK_SQL = f"WITH t AS ({TAX_RETURNS_CLEAN_SQL}) " + " UNION ALL ".join(
+    f"""SELECT state, '{m}' AS measure, CAST(sum({m}) FILTER (WHERE zipcode = 0) AS DOUBLE) AS stated_total,
+       CAST(sum({m}) FILTER (WHERE zipcode IS DISTINCT FROM 0) AS DOUBLE) AS parts_total,
+       sum({m}) FILTER (WHERE zipcode IS DISTINCT FROM 0) / nullif(sum({m}) FILTER (WHERE zipcode = 0), 0) AS covered
+FROM t GROUP BY state"""
+    for m in CLEAN_NUMERIC[1:]
+)
+
+
 # ---------------------------------------------------------------- markets
 
 def market_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
