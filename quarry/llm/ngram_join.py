@@ -61,7 +61,7 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def _batches(texts: pa.Array, limit: int = 8 << 20) -> Iterator[pa.Array]:
+def _batches(texts: pa.Array, limit: int = 2 << 20) -> Iterator[pa.Array]:
     """Slices of a text column with about ``limit`` bytes each."""
     size = max(1, int(len(texts) * limit / max(texts.nbytes, 1)))
     for at in range(0, len(texts), size):
@@ -80,7 +80,7 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
             for part in _batches(batch.column(0)):
                 found = list(shingle_sets(part, width))
                 if found:
-                    cells += np.bincount(_cells(np.concatenate(found)), minlength=len(cells)).astype(np.uint32)
+                    np.add.at(cells, _cells(np.concatenate(found)), np.uint32(1))
         if cells.any():
             task = TaskContext.get().partitionId()
             packed = [zlib.compress(x.tobytes(), 1) for x in np.split(cells, SLICES)]
