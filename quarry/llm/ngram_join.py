@@ -10,9 +10,10 @@ prefixes:
    few of each, in that order, must meet.  Rare shingles are indexed singly.
    A frequent one says little, so frequent shingles are dealt to classes and
    indexed in pairs within a class; the prefix is one longer for each class
-   met.  Very short sets may have no pair in common, and very long ones would
-   give too many pairs; both index frequent shingles singly.  Sets near those
-   limits do both, so that no two sizes miss each other.
+   met.  Larger sets have more classes, which keeps the number of pairs in
+   proportion to the set; sets of a few shingles, which may have no pair in
+   common, have none and index all singly.  A set is indexed with the classes
+   of every size that a similar set can have, so no two sizes miss each other.
 3. Candidates from common index entries are first held against a small
    bitmap of each set, which tells the least number of shingles that two sets
    differ in.  It drops most unlike pairs and no others; the rest are
@@ -50,9 +51,8 @@ from quarry.sources.tables import read_table
 
 CELL_BITS = 22
 SLICES = 64
-#: classes of frequent shingles, and the sizes of sets that index them in pairs
-CLASSES = 8
-PAIRED_FROM, PAIRED_TO = 18, 160
+#: how many classes the frequent shingles of a set can have
+CLASSES = [2 * 4**i for i in range(16)]
 #: 64-bit words of a set's bitmap
 BITMAP = ["bits0", "bits1", "bits2", "bits3"]
 
@@ -104,45 +104,67 @@ def shingle_frequencies(texts: DataFrame, width: int) -> np.ndarray:
 
 def frequency_levels(cells: np.ndarray) -> tuple[np.ndarray, int]:
     """Each cell's frequency on a logarithmic scale of one byte, and the
-    level from which shingles count as frequent (well above a cell's mean)."""
+    level from which shingles count as frequent: eight documents more than
+    chance may put into a cell."""
     mean = cells.mean()
     level = lambda x: np.minimum(255, np.round(8 * np.log2(1.0 + x))).astype(np.uint8)
     # slice by slice, to spare the driver a large table of floats
-    return np.concatenate([level(x) for x in np.split(cells, SLICES)]), int(level(mean + 8 * mean**0.5 + 64))
+    return np.concatenate([level(x) for x in np.split(cells, SLICES)]), int(level(mean + 4 * mean**0.5 + 8))
+
+
+def class_counts(n: int, percent: int) -> list[int]:
+    """The numbers of classes by which a set of ``n`` shingles is indexed:
+    those of every size that a similar set can have; 0 stands for none."""
+
+    def classes(size: int) -> int:
+        # fewer than similar sets share, and about as many as they may differ in
+        most = min(percent * size - 1, 2 * (100 - percent) * size) // 100
+        return max((c for c in CLASSES if c <= most), default=0)
+
+    least, most = classes(-(-percent * n // 100)), classes(100 * n // percent)
+    return [c for c in [0, *CLASSES] if least <= c <= most]
+
+
+def _class_pairs(kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places i < j of every two equal numbers in ``kind``."""
+    order = np.argsort(kind, kind="stable")
+    first, second = [order[:0]], [order[:0]]
+    for gap in range(1, len(order)):
+        same = kind[order[gap:]] == kind[order[:-gap]]
+        if not same.any():
+            break
+        first.append(order[:-gap][same])
+        second.append(order[gap:][same])
+    return np.concatenate(first), np.concatenate(second)
 
 
 def index_entries(shingles: np.ndarray, levels: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The index entries of one set, and the place of each entry's (first)
-    shingle in the order from rare to frequent."""
+    """The index entries of one set (odd numbers are pairs), and for each how
+    many shingles another set surely lacks if this is their first in common."""
     n = len(shingles)
     needed = n - -(-percent * n // 100) + 1  # one more than may be missing
+    counts = class_counts(n, percent)
     key = (levels[_cells(shingles)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))
-    longest = needed + CLASSES
+    longest = needed + counts[-1]
     key = np.sort(np.partition(key, longest)[:longest] if longest < n else key)
     rare = int(np.searchsorted(key, np.uint64(frequent) << np.uint64(56)))
-    entries = [key[: min(rare, needed)]]
+    singles = needed if rare >= needed or 0 in counts else rare
+    entries = [mix(key[:singles]) << np.uint64(1)]
     places = [np.arange(len(entries[0]))]
-    pairs = 0
-    if rare < needed:
-        if PAIRED_FROM <= n <= PAIRED_TO:
-            often = key[rare:]
-            kind = often % np.uint64(CLASSES)
+    often = key[rare:]
+    for count in counts if rare < needed else []:
+        if count:
+            kind = often % np.uint64(count)
             opens = np.zeros(len(often), dtype=np.int64)
             opens[np.unique(kind, return_index=True)[1]] = 1
             # a class's first shingle pairs with none, so it does not count
             enough = np.searchsorted(np.cumsum(1 - opens), needed - rare) + 1
-            a, b = np.triu_indices(min(enough, len(often)), 1)
-            a, b = a[kind[a] == kind[b]], b[kind[a] == kind[b]]
-            entries.append(mix(often[a]) * np.uint64(3) + often[b])
-            # one common shingle of each other class may stand before a pair
-            places.append(a + rare - CLASSES + 1)
-            pairs = len(a)
-        if percent * n < 100 * PAIRED_FROM or 100 * n >= percent * PAIRED_TO:
-            entries.insert(1, key[rare:needed])
-            places.insert(1, np.arange(rare, min(n, needed)))
-    entries = mix(np.concatenate(entries)) << np.uint64(1)
-    entries[len(entries) - pairs :] |= np.uint64(1)  # odd numbers are pairs
-    return entries, np.concatenate(places)
+            a, b = _class_pairs(kind[:enough])
+            pair = mix(often[a]) * np.uint64(3) + often[b] + np.uint64(count)
+            entries.append(mix(pair) << np.uint64(1) | np.uint64(1))
+            # one common shingle of each class met may stand before a pair
+            places.append(a + rare - (np.cumsum(opens) - opens)[a])
+    return np.concatenate(entries), np.concatenate(places)
 
 
 def _set_key(shingles: np.ndarray) -> int:

@@ -2,10 +2,14 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm.components import connected_components
-from quarry.llm.ngram_join import near_duplicates
+from quarry.llm.hashing import shingle_sets
+from quarry.llm.ngram_join import CELL_BITS, class_counts, frequency_levels, index_entries, near_duplicates, shingle_frequencies
+from quarry.sources.tables import read_table
 
 
 def words_of(text):
@@ -90,3 +94,34 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(0, 60)] + [(100, 101), (200, 200), (5, 5), (None, 4)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_similar_sets_of_any_size_share_an_index_entry(percent):
+    rng = np.random.default_rng(percent)
+    levels = rng.integers(0, 80, 1 << CELL_BITS).astype(np.uint8)
+    for n in [1, 2, 3, 5, 9, 14, 20, 40, 90, 160, 161, 400, 1500, 6000]:
+        for frequent in [0, 8, 60]:
+            common = rng.integers(0, 1 << 63, n).astype(np.uint64)
+            # as many more on either side as the similarity allows
+            more = rng.integers(0, 1 << 63, n * 100 // percent - n).astype(np.uint64)
+            cut = rng.integers(0, len(more) + 1)
+            one, other = np.concatenate([common, more[:cut]]), np.concatenate([common, more[cut:]])
+            a, places_a = index_entries(one, levels, frequent, percent)
+            b, places_b = index_entries(other, levels, frequent, percent)
+            shared, i, j = np.intersect1d(a, b, return_indices=True)
+            assert len(shared), (n, frequent)
+            # and one of them leaves room for all that they have in common
+            assert np.minimum(len(one) - places_a[i], len(other) - places_b[j]).max() >= n
+            assert len(a) <= 6 * len(one)
+            if frequent == 0 and 0 not in class_counts(len(one), percent):
+                assert (a & np.uint64(1)).all()
+
+
+def test_stored_documents_are_indexed_by_combinations(spark, data_root):
+    texts = read_table(spark, f"{data_root}/sf0.1", "documents", "text")
+    levels, frequent = frequency_levels(shingle_frequencies(texts, 4))
+    sample = texts.toPandas()["text"]
+    paired = [(index_entries(s, levels, frequent, 85)[0] & np.uint64(1)).any() for s in shingle_sets(pa.array(sample), 4) if len(s)]
+    print("share of documents with combinations", np.mean(paired))
+    assert sum(paired) > 100
