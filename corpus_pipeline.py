@@ -24,10 +24,16 @@ from quarry.llm.components import saved
 from quarry.sources.tables import read_table
 
 
+def _enclosed(docs: DataFrame, *others) -> DataFrame:
+    """Whole rows as one column ``document``, beside their text: what a stage
+    adds then never meets a column of the same name."""
+    return docs.select(F.struct("*").alias("document"), "text", *others)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a quality score of 0.3 or more."""
     model = quality.fit(docs, read_table(spark, sf_dir, "labels", "doc_id", "quality"))
-    return quality.with_quality_score(docs, model).where("score >= 0.3").select(docs.columns)
+    return quality.with_quality_score(_enclosed(docs), model).where("score >= 0.3").select("document.*")
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,21 +41,24 @@ def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     shingles, a Jaccard similarity of 0.8 or more.  Documents are told apart
     by a row number, as ids may repeat or be missing.  It is stored with them:
     computed anew, it could name other rows."""
-    placed = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = ngram_join.near_duplicates(placed, "_row", width=5, percent=80)
-    return placed.join(found.where("_row = component_id"), "_row", "left_semi").select(docs.columns)
+    placed = saved(_enclosed(docs, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    found = ngram_join.near_duplicates(placed, "row", width=5, percent=80)
+    return placed.join(found.where("row = component_id"), "row", "left_semi").select("document.*")
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth occurs in the benchmark."""
-    found = decontaminate.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(~decontaminate.contaminated()).select(docs.columns)
+    found = decontaminate.benchmark_hits(_enclosed(docs), read_table(spark, sf_dir, "benchmark"))
+    return found.where(~decontaminate.contaminated()).select("document.*")
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets masked."""
-    masked = secrets.with_secrets(docs).withColumn("text", secrets.redacted("text"))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    masked = secrets.with_secrets(_enclosed(docs)).withColumn("text", secrets.redacted("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text")}
+    return masked.select(
+        *[changed.get(f.name, F.col("document")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema]
+    )
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
