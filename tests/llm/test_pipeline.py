@@ -61,3 +61,19 @@ def test_near_duplicates_do_not_depend_on_how_files_are_split(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert sorted(kept) == sorted(text(i) for i in range(20))
+
+
+def test_columns_named_like_a_stage_s_own_stay_as_they_are(spark, tmp_path):
+    own = ["score", "hits", "items", "n_words", "_found", "row", "_row", "component_id", "secrets", "document", "kind"]
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(30)) + " password=made-up-for-this-test"
+    rows = [(i, text(i % 6), *[f"{c}{i}" for c in own]) for i in range(12)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long, text string", *[f"{c} string" for c in own]]))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        docs = spark.createDataFrame(found.collect(), docs.schema)
+    kept = docs.collect()
+    assert len(kept) == 6 and all("[secret]" in r.text for r in kept)
+    assert all(r[c] == f"{c}{r.doc_id}" for r in kept for c in own)
