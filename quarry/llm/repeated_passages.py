@@ -87,10 +87,11 @@ def repeated_passages(
     ``start``, ``end``, ``n_words``, and ``kept_id``, the document that keeps
     the first unit of it."""
     found = saved(text_units(documents, id_column, text_column), "text-units")
-    counts = found.groupBy("digest").count().where("count > 1").select("digest")
+    # both sides of each join are stored: a very common line can then be split over tasks
+    counts = saved(found.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
     again = saved(found.join(counts, "digest"), "repeated-units")
     place = F.struct(F.col("id").isNull().alias("last"), "id", "row", "start")
-    first = again.groupBy("digest").agg(F.min(place).alias("kept"))
+    first = saved(again.groupBy("digest").agg(F.min(place).alias("kept")), "kept-units")
     later = again.join(first, "digest").where((F.col("row") != F.col("kept.row")) | (F.col("start") != F.col("kept.start")))
 
     order = Window.partitionBy("row").orderBy("start")
