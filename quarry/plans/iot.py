@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import device_kind, strip_blanks
+from quarry.functions.columns import device_kind, read_decimal, strip_blanks
 from quarry.operators.classification import classify, fit_class_forest, match_rate
 from quarry.operators.events import window_columns
+from quarry.operators.nearest import nearest_places
 from quarry.operators.regression import FEATURES, assemble_features
 from quarry.operators.relational import exact_distinct_count, keyed_split, latest_per_key, sketch_distinct_count, top_k
 from quarry.operators.stats import chi_square_independence, pairwise_correlation
@@ -227,3 +228,36 @@ SELECT battery_level, c02_level, cca2, cca3, cn, device_id, device_name, humidit
        latitude, lcd, longitude, scale, temp, ts_ms
 FROM iot_devices
 """
+
+
+def device_nearest_markets(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` farmers' markets nearest to each device's latest position,
+    with their great-circle distance."""
+    columns = ("device_id", "latitude", "longitude", "ts_ms")
+    devices = latest_per_key(read_table(spark, data_dir, "iot_devices", *columns), "device_id", "ts_ms", columns)
+    markets = read_table(spark, data_dir, "farmers_markets", "fmid", "market_name", "x", "y").select(
+        "fmid",
+        "market_name",
+        read_decimal("y").cast("double").alias("latitude"),
+        read_decimal("x").cast("double").alias("longitude"),
+    )
+    found = nearest_places(devices, markets, "device_id", "fmid", k)
+    return found.select("device_id", "rank", "fmid", "market_name", "distance_km")
+
+
+DEVICE_NEAREST_MARKETS_SQL = """
+WITH d AS (
+  SELECT device_id, arg_max(latitude, ts_ms) AS lat, arg_max(longitude, ts_ms) AS lon FROM iot_devices GROUP BY device_id
+),
+m AS (SELECT fmid, market_name, TRY_CAST(y AS DOUBLE) AS mlat, TRY_CAST(x AS DOUBLE) AS mlon FROM farmers_markets),
+pairs AS (
+  SELECT device_id, fmid, market_name,
+         2 * 6371 * asin(least(1, sqrt(pow(sin(radians(mlat - lat) / 2), 2)
+           + cos(radians(lat)) * cos(radians(mlat)) * pow(sin(radians(mlon - lon) / 2), 2)))) AS distance_km
+  FROM d, m
+  WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND mlat BETWEEN -90 AND 90 AND mlon BETWEEN -180 AND 180
+)
+SELECT device_id, row_number() OVER (PARTITION BY device_id ORDER BY distance_km, fmid) AS rank,
+       fmid, market_name, distance_km
+FROM pairs QUALIFY rank <= 3
+"""

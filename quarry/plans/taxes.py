@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import keyed_uniform, read_decimal, truncate_to_int
+from quarry.operators.medians import exact_medians
 from quarry.operators.regression import (
     assemble_features,
     fit_least_squares,
@@ -292,6 +293,18 @@ FEATURE_SUMS = (
 )
 
 
+def tax_column_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of values and exact median of each cleaned tax measure, which a
+    few very large returns cannot distort as they do the mean."""
+    return exact_medians(cleaned_taxes(spark, data_dir), CLEAN_NUMERIC[1:])
+
+
+TAX_COLUMN_MEDIANS_SQL = f"WITH t AS ({TAX_RETURNS_CLEAN_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, CAST(median({c}) AS DOUBLE) AS median FROM t"
+    for c in CLEAN_NUMERIC[1:]
+)
+
+
 def area_features(taxes: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per area found in either input: the seven summed tax measures
     and the market count, gaps filled with zero.
