@@ -317,3 +317,14 @@ def test_campaign_rates_count_each_delivery_once_across_restarts(spark, scratch)
     assert got(run()) == [(7, 2, 1, 0.5), (8, 2, 2, 1.0)]
     assert got(spark.table("made_up_ctr")) == [(7, 2, 1, 0.5), (8, 2, 2, 1.0)]
     spark.sql("DROP VIEW made_up_ctr")
+
+
+def test_campaign_rates_keep_their_state_on_disk(spark, scratch):
+    """One batch may bring more ads than executors can hold on their heaps."""
+    shown = spark.sql("SELECT 1L AS ad_id, 7L AS campaign_id, timestamp'2026-01-01 10:00:00' AS impression_time")
+    shown.write.parquet(f"{scratch}/ad_impressions.parquet")
+    shown.selectExpr("ad_id", "impression_time AS click_time").write.parquet(f"{scratch}/ad_clicks.parquet")
+    out = stream_campaign_ctr(spark, scratch, f"{scratch}/table", f"{scratch}/ckpt")
+    assert [tuple(r) for r in out.collect()] == [(7, 1, 1, 1.0)]
+    kinds = {f.rsplit(".", 1)[-1] for _, _, files in os.walk(f"{scratch}/ckpt/state") for f in files if f[0].isdigit()}
+    assert "changelog" in kinds and "delta" not in kinds
