@@ -4,7 +4,10 @@ import math
 import random
 import statistics
 
+import pytest
+
 from quarry.operators.medians import exact_medians
+from quarry.operators import nearest
 from quarry.operators.nearest import nearest_places
 
 
@@ -36,7 +39,10 @@ def km(a, b):
     return 2 * 6371 * math.asin(min(1, math.sqrt(part)))
 
 
-def test_nearest_places_equal_a_comparison_of_all(spark):
+@pytest.mark.parametrize("block, at_once", [(256, 100_000), (8, 10)])
+def test_nearest_places_equal_a_comparison_of_all(spark, monkeypatch, block, at_once):
+    monkeypatch.setattr(nearest, "SMALLEST_BLOCK", block)
+    monkeypatch.setattr(nearest, "POINTS_AT_ONCE", at_once)
     rng = random.Random(6)
     # a crowded region, the date line, both poles, and one spot with many places
     places = [(rng.uniform(40, 42), rng.uniform(-100, -98)) for _ in range(150)]
@@ -59,3 +65,23 @@ def test_nearest_places_equal_a_comparison_of_all(spark):
     few = nearest_places(frame(points, "point"), frame(places[:2], "place"), "point", "place")
     assert few.count() == 2 * len(points)
     assert nearest_places(frame(points, "point"), frame(invalid, "place"), "point", "place").count() == 0
+
+
+def test_points_far_from_all_places_move_few_rows(spark, monkeypatch):
+    """From far away very many places are about equally near."""
+    counts, saved = [], nearest.saved
+
+    def counted(df, label):
+        out = saved(df, label)
+        counts.append(out.count())
+        return out
+
+    monkeypatch.setattr(nearest, "saved", counted)
+    spread = "{0} + rand({2}) * {1}"
+    frame = lambda lat, lon: spark.range(2000).selectExpr(
+        "id", f"{spread.format(*lat, 1)} AS latitude", f"{spread.format(*lon, 2)} AS longitude"
+    )
+    places = saved(frame((26, 20), (-120, 40)).withColumnRenamed("id", "place"), "made-up-places")
+    points = saved(frame((-60, 80), (20, 120)), "made-up-points")
+    assert nearest_places(points, places, "id", "place").count() == 3 * 2000
+    assert max(counts) <= 4 * 2000
