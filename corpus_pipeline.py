@@ -24,10 +24,10 @@ from quarry.llm.components import saved
 from quarry.sources.tables import read_table
 
 
-def _enclosed(docs: DataFrame, *others) -> DataFrame:
+def _enclosed(docs: DataFrame) -> DataFrame:
     """Whole rows as one column ``document``, beside their text: what a stage
     adds then never meets a column of the same name."""
-    return docs.select(F.struct("*").alias("document"), "text", *others)
+    return docs.select(F.struct("*").alias("document"), "text")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,10 @@ def different_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """The first document of each group of near duplicates: five-word
     shingles, a Jaccard similarity of 0.8 or more.  Documents are told apart
     by a row number, as ids may repeat or be missing.  It is stored with them:
-    computed anew, it could name other rows."""
-    placed = saved(_enclosed(docs, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    computed anew, it could name other rows.  The texts, most of what is
+    stored, are so once only."""
+    numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    placed = saved(numbered, "numbered-documents").withColumn("text", F.col("document.text"))
     found = ngram_join.near_duplicates(placed, "row", width=5, percent=80)
     return placed.join(found.where("row = component_id"), "row", "left_semi").select("document.*")
 

@@ -1,6 +1,8 @@
 """The corpus pipeline: what each stage keeps, on stored and on odd rows."""
 
+import os
 from collections import defaultdict
+from urllib.parse import urlparse
 
 import corpus_pipeline
 import numpy as np
@@ -63,6 +65,17 @@ def test_near_duplicates_do_not_depend_on_how_files_are_split(spark, tmp_path):
     assert sorted(kept) == sorted(text(i) for i in range(20))
 
 
+def test_near_duplicates_store_each_text_once(spark, tmp_path, monkeypatch):
+    size = lambda df: sum(os.path.getsize(urlparse(f).path) for f in df.inputFiles())
+    words = "concat_ws(' ', transform(sequence(1, 200), j -> md5(concat(id, ':', j)))) AS text"
+    spark.range(200).selectExpr("id AS doc_id", words).write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    stored, save = [], corpus_pipeline.saved
+    monkeypatch.setattr(corpus_pipeline, "saved", lambda *a: stored.append(save(*a)) or stored[-1])
+    assert corpus_pipeline.different_documents(spark, docs, "").count() == 200
+    assert sum(map(size, stored)) < 1.2 * size(docs)
+
+
 def test_columns_named_like_a_stage_s_own_stay_as_they_are(spark, tmp_path):
     own = ["score", "hits", "items", "n_words", "_found", "row", "_row", "component_id", "secrets", "document", "kind"]
     text = lambda i: " ".join(f"w{i}x{j}" for j in range(30)) + " password=made-up-for-this-test"
